@@ -93,3 +93,38 @@ def zip_by_position(
     mismatched = totals.where(F.col("left_rows") != F.col("right_rows"))
     pairs = left.join(equal, group_cols, "left_semi").join(right, [*group_cols, ordinal])
     return pairs, mismatched
+
+
+def prior_max(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    value: str,
+    name: str = "prior_max",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``name``: the largest ``value`` among earlier rows of the same
+    group in ``order_cols`` order (null for a group's first row).
+
+    A running window partitioned by group alone would put a whole group into one
+    task.  Instead rows are range-partitioned on the key, the running maximum is
+    taken inside each (partition, group) block, and the maxima of earlier blocks
+    are carried in from a table with one row per block.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartitionByRange(max(1, n), *group_cols, *order_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.max(value).over(inside))
+    blocks = tagged.groupBy("_pid", *group_cols).agg(F.max(value).alias("_bmax"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_carry", F.max("_bmax").over(before)).select("_pid", *group_cols, "_carry")
+    out = local.join(blocks, ["_pid", *group_cols])
+    best = F.when(F.col("_carry").isNull(), F.col("_local")).when(F.col("_local").isNull(), F.col("_carry"))
+    best = best.otherwise(F.greatest("_local", "_carry"))
+    return out.withColumn(name, best).drop("_pid", "_local", "_carry")
