@@ -331,48 +331,6 @@ def reshape_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", V.planar_to_hwc("image").alias("hwc"))
 
 
-def standin_logits(image: str = "image", classes: int = FINE_CLASSES) -> F.Column:
-    """Deterministic logits from pixels: ``z[k] = image[k] / 32`` for k < classes."""
-    return F.transform(F.slice(F.col(image), 1, classes), lambda x: x / F.lit(32.0))
-
-
-CROSS_ENTROPY_SQL = (
-    "WITH "
-    + VALID_ROWS_SQL
-    + """,
-z AS (SELECT id, split, fine_label, [x::DOUBLE / 32 FOR x IN image[1:100]] AS z FROM valid)
-SELECT id, list_max(z) + ln(list_sum([exp(v - list_max(z)) FOR v IN z])) - z[fine_label + 1] AS loss FROM z
-"""
-)
-
-
-def _losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = validate.with_reason(_rows(spark, data_dir), _classes(spark, data_dir)).where(F.col("valid"))
-    loss = V.cross_entropy(standin_logits(), F.col("fine_label"))
-    return rows.select("id", "split", loss.alias("loss")).dropDuplicates(["id"])
-
-
-def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """id, loss: softmax cross-entropy of stand-in logits against the fine label."""
-    return _losses(spark, data_dir).select("id", "loss")
-
-
-MEAN_CROSS_ENTROPY_SQL = (
-    "WITH "
-    + VALID_ROWS_SQL
-    + """,
-z AS (SELECT id, split, fine_label, [x::DOUBLE / 32 FOR x IN image[1:100]] AS z FROM valid),
-l AS (SELECT split, list_max(z) + ln(list_sum([exp(v - list_max(z)) FOR v IN z])) - z[fine_label + 1] AS loss FROM z)
-SELECT split, count(*) AS rows, avg(loss) AS mean_loss FROM l GROUP BY split
-"""
-)
-
-
-def mean_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """split, rows, mean_loss over valid rows."""
-    return _losses(spark, data_dir).groupBy("split").agg(F.count("*").alias("rows"), F.avg("loss").alias("mean_loss"))
-
-
 # --- duplicates ---------------------------------------------------------------------
 
 DUPLICATE_IMAGES_SQL = """

@@ -16,8 +16,6 @@ CASES = [
     (P.one_hot_labels, P.ONE_HOT_LABELS_SQL),
     (P.scale_pixels, P.SCALE_PIXELS_SQL),
     (P.reshape_images, P.RESHAPE_IMAGES_SQL),
-    (P.cross_entropy, P.CROSS_ENTROPY_SQL),
-    (P.mean_cross_entropy, P.MEAN_CROSS_ENTROPY_SQL),
     (P.duplicate_images, P.DUPLICATE_IMAGES_SQL),
     (P.train_test_leakage, P.TRAIN_TEST_LEAKAGE_SQL),
     (P.assign_batches, P.ASSIGN_BATCHES_SQL),

@@ -137,9 +137,17 @@ def test_writers_match_sql(spark, sf001, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-def test_pickle_pairing_ignores_file_counts(spark, sf001):
-    a = W.load_pickle_examples(spark, sf001, image_parts=7, label_parts=3)
-    assert_same(a, sf001, W.EXPORT_PICKLE_VECTORS_SQL)
+def test_pickle_pairing_ignores_file_counts(spark, sf001, tmp_path):
+    from tessera.operators import validate
+
+    rows = validate.usable_rows(spark.read.parquet(f"{sf001}/image_rows.parquet"))
+    out = str(tmp_path / "pickles")
+    splits = W.write_pickle_splits(rows, out, image_parts=7, label_parts=3)
+    assert len(glob.glob(f"{out}/train/images/part-*")) == 7
+    assert len(glob.glob(f"{out}/train/fineLabels/part-*")) == 3
+    pairs, bad = W.load_pickle_pairs(spark, out, splits)
+    assert bad.count() == 0
+    assert_same(pairs, sf001, W.EXPORT_PICKLE_VECTORS_SQL)
 
 
 def test_write_vector_csv_laws(spark, sf001, tmp_path):
