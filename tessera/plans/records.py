@@ -155,6 +155,18 @@ def read_tfrecord_dirs(spark: SparkSession, dirs: list[str]) -> DataFrame:
     return dec.join(ords, ["split", "path", "record"]).select("split", "ordinal", "image", "label")
 
 
+EXPORT_TFRECORDS_SQL = """
+WITH usable AS (
+  SELECT DISTINCT * FROM image_rows
+  WHERE image IS NOT NULL AND len(image) = 3072 AND list_count(image) = 3072
+    AND list_min(image) >= 0 AND list_max(image) <= 255 AND fine_label BETWEEN 0 AND 99
+)
+SELECT split, row_number() OVER (PARTITION BY split ORDER BY id) - 1 AS ordinal, image::BIGINT[] AS image,
+       [CASE WHEN k = fine_label THEN 1 ELSE 0 END::BIGINT FOR k IN range(100)] AS label
+FROM usable
+"""
+
+
 def export_tfrecords(spark: SparkSession, data_dir: str, output: str | None = None, parts: int = 4) -> DataFrame:
     """Write usable rows as TFRecord files and read the written files back:
     split, ordinal, image, label."""

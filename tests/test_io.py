@@ -115,19 +115,8 @@ def test_encode_examples_decode_back(spark, sf001):
         assert ints["label"].tolist() == [1 if k == src["fine_label"] else 0 for k in range(100)]
 
 
-EXPORT_TFRECORDS_SQL = (
-    "WITH "
-    + W.USABLE_ROWS_SQL
-    + """
-SELECT split, row_number() OVER (PARTITION BY split ORDER BY id) - 1 AS ordinal, image::BIGINT[] AS image,
-       [CASE WHEN k = fine_label THEN 1 ELSE 0 END::BIGINT FOR k IN range(100)] AS label
-FROM usable
-"""
-)
-
-
 def test_export_tfrecords_round_trip(spark, sf001):
-    assert_same(R.export_tfrecords(spark, sf001), sf001, EXPORT_TFRECORDS_SQL)
+    assert_same(R.export_tfrecords(spark, sf001), sf001, R.EXPORT_TFRECORDS_SQL)
 
 
 @pytest.mark.parametrize("fn,sql", [(W.export_pickle_vectors, W.EXPORT_PICKLE_VECTORS_SQL),
