@@ -287,9 +287,11 @@ def images_to_nhwc(flat: np.ndarray, spec: NetworkSpec, layout: str = "hwc", dty
 
 
 def partial_gradients(params, images: np.ndarray, labels: np.ndarray, spec: NetworkSpec, slice_rows: int = 16,
-                      layout: str = "hwc", dtype=np.float32):
+                      layout: str = "hwc", dtype=np.float32, stats: dict | None = None):
     """Sums over the given rows: (rows, loss sum, gradient sums).  Computed in
-    slices so the unrolled convolution inputs stay small."""
+    slices so the unrolled convolution inputs stay small.  With ``stats`` (a
+    dict), the smallest and largest value, zero count and value count of each
+    weighted layer's output are accumulated into it as ``[lo, hi, zeros, n]``."""
     grads = None
     loss_sum = 0.0
     n = len(labels)
@@ -297,6 +299,14 @@ def partial_gradients(params, images: np.ndarray, labels: np.ndarray, spec: Netw
         xb = images_to_nhwc(images[start : start + slice_rows], spec, layout, dtype)
         yb = labels[start : start + slice_rows]
         z, cache = forward(params, xb, spec, keep=True)
+        if stats is not None:
+            for layer in WEIGHTED:
+                v = cache[layer]
+                a = stats.setdefault(layer, [np.inf, -np.inf, 0, 0])
+                a[0] = min(a[0], float(v.min()))
+                a[1] = max(a[1], float(v.max()))
+                a[2] += int(np.count_nonzero(v == 0))
+                a[3] += int(v.size)
         loss, prob = softmax_cross_entropy(z.astype(np.float64), yb)
         loss_sum += float(loss.sum())
         dz = prob

@@ -47,7 +47,12 @@ def _distinct_lines(score_lines: DataFrame) -> DataFrame:
 
 
 def _extract(score_lines: DataFrame) -> DataFrame:
-    lines = _distinct_lines(score_lines)
+    return typed_lines(_distinct_lines(score_lines))
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Typed columns of every line (nulls where a line is not a score); works on
+    streaming frames, as it keeps no state."""
     line = F.col("line")
     is_eval = line.rlike(X.EVAL_LINE)
     is_pred = line.rlike(X.PREDICTION_LINE)

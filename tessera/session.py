@@ -108,3 +108,20 @@ def ship_package(spark: SparkSession) -> None:
     for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
         sc.environment.setdefault(var, "1")
     _SHIPPED.add(key)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """``<name>.parquet`` under ``data_dir`` as a stream of arriving files.
+
+    A folder is streamed as it is; a single file is streamed from its folder
+    with a name filter, since a stream source watches folders.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
