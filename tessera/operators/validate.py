@@ -4,6 +4,12 @@ A row is valid when its image is non-null, has exactly 3,072 elements, none null
 all in 0-255; its fine label is in 0-99, its coarse label in 0-19, and the coarse
 label is the parent of the fine label in the class hierarchy.  The reason for an
 invalid row is the first rule it breaks, in that order.
+
+Rows sharing an id are copies, identical in every column, so ``distinct()`` over
+the selected columns keeps one row per id.  It plans as a hash aggregate that
+combines copies on every task before the shuffle; de-duplicating on the id alone
+would keep ``first()`` of array and string columns, which Spark can only
+aggregate by sorting.
 """
 
 from __future__ import annotations
@@ -79,7 +85,7 @@ def validation_report(image_rows: DataFrame, class_map: DataFrame) -> DataFrame:
     result columns are shuffled; copies of an id are identical and give one row.
     """
     checked = with_reason(image_rows, class_map).select("id", "split", "valid", "reason")
-    return checked.dropDuplicates(["id"])
+    return checked.distinct()
 
 
 def valid_rows(image_rows: DataFrame, class_map: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -89,7 +95,7 @@ def valid_rows(image_rows: DataFrame, class_map: DataFrame, columns: list[str] |
     """
     cols = columns or image_rows.columns
     checked = with_reason(image_rows, class_map).where(F.col("valid")).select(*cols)
-    return checked.dropDuplicates(["id"])
+    return checked.distinct()
 
 
 def usable_rows(image_rows: DataFrame, label: str = "fine_label", classes: int = FINE_CLASSES) -> DataFrame:
@@ -97,9 +103,9 @@ def usable_rows(image_rows: DataFrame, label: str = "fine_label", classes: int =
 
     This is the looser rule of the writers, which do not consult the hierarchy.
     """
-    return image_rows.where(well_formed() & label_in_range(label, classes)).dropDuplicates(["id"])
+    return image_rows.where(well_formed() & label_in_range(label, classes)).distinct()
 
 
 def one_per_id(image_rows: DataFrame) -> DataFrame:
-    """Rows sharing an id are copies; keep one."""
-    return image_rows.dropDuplicates(["id"])
+    """Rows sharing an id are copies; keep one of each."""
+    return image_rows.distinct()

@@ -70,14 +70,13 @@ FROM image_rows r LEFT JOIN class_map c ON r.fine_label = c.fine_label
 
 
 def write_validated(image_rows: DataFrame, class_map: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid rows (one per id) to ``<out>/clean`` and invalid ids with their
-    reason to ``<out>/quarantine``, both partitioned by split."""
-    checked = validate.with_reason(image_rows, class_map).dropDuplicates(["id"])
-    clean = f"{out_dir}/clean"
-    quarantine = f"{out_dir}/quarantine"
-    checked.where(F.col("valid")).drop("valid", "reason").write.partitionBy("split").parquet(clean)
-    checked.where(~F.col("valid")).drop("valid").write.partitionBy("split").parquet(quarantine)
-    return clean, quarantine
+    """Write valid rows (one per id) and invalid ids with their reason in one pass,
+    as ``<out>/rows/table=clean`` and ``<out>/rows/table=quarantine``, each
+    partitioned by split; returns the two table folders."""
+    checked = validate.with_reason(image_rows, class_map).distinct()
+    table_col = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("table", table_col).drop("valid").write.partitionBy("table", "split").parquet(f"{out_dir}/rows")
+    return f"{out_dir}/rows/table=clean", f"{out_dir}/rows/table=quarantine"
 
 
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +84,21 @@ def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     and report id, split, valid, reason from what was written."""
     out = new_work_dir(spark, "validate-images")
     clean, quarantine = write_validated(_rows(spark, data_dir), _classes(spark, data_dir), out)
-    good = spark.read.parquet(clean).select("id", "split", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(quarantine).select("id", "split", F.lit(False).alias("valid"), "reason")
-    return good.unionByName(bad)
+    from tessera.session import path_exists
+
+    parts = []
+    if path_exists(spark, clean):
+        good = spark.read.option("basePath", clean).parquet(clean)
+        parts.append(good.select("id", "split", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")))
+    if path_exists(spark, quarantine):
+        bad = spark.read.option("basePath", quarantine).parquet(quarantine)
+        parts.append(bad.select("id", "split", F.lit(False).alias("valid"), "reason"))
+    if not parts:
+        return spark.createDataFrame([], "id long, split string, valid boolean, reason string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # --- class balance and hierarchy ----------------------------------------------
@@ -106,7 +117,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir).select("id", "split", "fine_label").where(
         validate.label_in_range("fine_label", FINE_CLASSES)
     )
-    counts = rows.dropDuplicates(["id"]).groupBy("split", "fine_label").agg(F.count("*").alias("images"))
+    counts = rows.distinct().groupBy("split", "fine_label").agg(F.count("*").alias("images"))
     totals = counts.groupBy("split").agg(F.sum("images").alias("_total"))
     names = _classes(spark, data_dir).select("fine_label", "fine_name")
     return (
@@ -133,7 +144,7 @@ def coarse_fine_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         rows.join(parents, "fine_label")
         .where(F.col("coarse_label") != F.col("expected"))
-        .dropDuplicates(["id"])
+        .distinct()
         .select("id", "split", "fine_label", "coarse_label", "expected")
     )
 
@@ -158,7 +169,7 @@ FROM px GROUP BY split, channel
 def channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and colour channel: pixel count, mean and population std."""
     rows = validate.with_reason(_rows(spark, data_dir), _classes(spark, data_dir)).where(F.col("valid"))
-    moments = images.channel_moments(rows).dropDuplicates(["id"])
+    moments = images.channel_moments(rows).distinct()
     return images.channel_statistics(moments)
 
 
@@ -202,7 +213,7 @@ BRIGHTNESS_QUANTILES_PS = (0.01, 0.25, 0.5, 0.75, 0.99)
 def brightness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate brightness quantiles per split, rank error well under 1%."""
     rows = validate.with_reason(_rows(spark, data_dir), _classes(spark, data_dir)).where(F.col("valid"))
-    narrow = rows.select("id", "split", images.brightness().alias("b")).dropDuplicates(["id"])
+    narrow = rows.select("id", "split", images.brightness().alias("b")).distinct()
     ps = list(BRIGHTNESS_QUANTILES_PS)
     q = narrow.groupBy("split").agg(F.percentile_approx("b", ps, 10000).alias("qs"))
     return q.select(
@@ -241,7 +252,7 @@ def shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir).select(
         "id", "split", F.size("image").alias("w"), F.col("image").isNull().alias("null_image"), "coarse_label", "fine_label"
     )
-    one = rows.dropDuplicates(["id"])
+    one = rows.distinct()
     w = F.when(~F.col("null_image"), F.col("w"))
     s = one.groupBy("split").agg(
         F.count("*").alias("n"),
@@ -269,7 +280,7 @@ def sample_records(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     """The ``n`` smallest ids: id, split, width, fine_label (a top-n by key)."""
     rows = _rows(spark, data_dir).select("id", "split", F.size("image").alias("_w"), F.col("image").isNull().alias("_null"), "fine_label")
     rows = rows.select("id", "split", F.when(~F.col("_null"), F.col("_w")).cast("int").alias("width"), "fine_label")
-    return rows.dropDuplicates(["id"]).orderBy("id").limit(n)
+    return rows.distinct().orderBy("id").limit(n)
 
 
 # --- projections ------------------------------------------------------------------
@@ -289,14 +300,14 @@ def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = validate.label_in_range("coarse_label", COARSE_CLASSES) & validate.label_in_range("fine_label", FINE_CLASSES)
     return (
         rows.where(ok)
-        .dropDuplicates(["id"])
+        .distinct()
         .select("id", V.one_hot("coarse_label", COARSE_CLASSES).alias("coarse"), V.one_hot("fine_label", FINE_CLASSES).alias("fine"))
     )
 
 
 def one_hot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose labels cannot be encoded: id, coarse_label, fine_label, reason."""
-    rows = _rows(spark, data_dir).select("id", "coarse_label", "fine_label").dropDuplicates(["id"])
+    rows = _rows(spark, data_dir).select("id", "coarse_label", "fine_label").distinct()
     c, f = F.col("coarse_label"), F.col("fine_label")
     reason = (
         F.when(c.isNull(), "null_coarse")

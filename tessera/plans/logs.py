@@ -43,7 +43,7 @@ PARSE_SCORE_LINES_SQL = (
 
 
 def _distinct_lines(score_lines: DataFrame) -> DataFrame:
-    return score_lines.select("run_id", "worker", "line_no", "line").dropDuplicates(["run_id", "worker", "line_no"])
+    return score_lines.select("run_id", "worker", "line_no", "line").distinct()
 
 
 def _extract(score_lines: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ FROM r LEFT JOIN w USING (run_id) LEFT JOIN s USING (run_id)
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per submitted run: options, workers, scored, accuracy, time span, rate."""
-    runs = table(spark, data_dir, "runs").dropDuplicates(["run_id"])
+    runs = table(spark, data_dir, "runs").distinct()
     lines = table(spark, data_dir, "score_lines")
     workers = lines.groupBy("run_id").agg(F.countDistinct("worker").alias("workers"))
     s = _scores(spark, data_dir).groupBy("run_id").agg(

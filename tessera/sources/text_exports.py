@@ -30,7 +30,7 @@ def with_layout(lines: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Rows with the same path and line number are copies: keep one."""
-    return lines.dropDuplicates(["path", "line_no"])
+    return lines.distinct()
 
 
 def export_lines(lines: DataFrame) -> DataFrame:
