@@ -228,3 +228,31 @@ def test_export_parquet_matches_csv(spark, sf001):
     assert joined.where(F.col("t") != F.col("text")).count() == 0
     assert pq.where(F.aggregate("fine", F.lit(0.0), lambda a, x: a + x) != 1.0).count() == 0
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_load_dataset_reads_every_format_back(spark, sf001, tmp_path):
+    from tessera.operators import validate
+    from tessera.sources.datasets import load_dataset
+
+    csv_root = str(tmp_path / "csv")
+    written, _ = B.export_to_csv(spark.read.parquet(f"{sf001}/batch_files.parquet"), csv_root, parts=3)
+    want_img = {r["ordinal"]: [int(x) for x in r["text"].split(",")] for r in written.where("split = 'train' AND field = 'images'").collect()}
+    got = load_dataset(spark, "csv", f"{csv_root}/train/images", f"{csv_root}/train/fineLabels").collect()
+    assert {r["id"]: list(r["image"]) for r in got} == want_img
+    assert all(sum(r["label"]) == 1.0 and len(r["label"]) == 100 for r in got)
+
+    rows = validate.usable_rows(spark.read.parquet(f"{sf001}/image_rows.parquet")).select("id", "split", "image", "fine_label")
+    order = sorted((r["id"], list(r["image"]), r["fine_label"]) for r in rows.where("split = 'train'").collect())
+    pk = str(tmp_path / "pk")
+    W.write_pickle_splits(rows, pk, image_parts=5, label_parts=2)
+    got = sorted(load_dataset(spark, "pickle", f"{pk}/train/images", f"{pk}/train/fineLabels").collect(), key=lambda r: r["id"])
+    assert [list(r["image"]) for r in got] == [o[1] for o in order]
+    assert [list(r["label"]).index(1.0) for r in got] == [o[2] for o in order]
+
+    tf = str(tmp_path / "tf")
+    R.write_tfrecords(rows, tf, parts=3)
+    got = sorted(load_dataset(spark, "tfr", f"{tf}/train").collect(), key=lambda r: r["id"])
+    assert [list(r["image"]) for r in got] == [o[1] for o in order]
+
+    with pytest.raises(ValueError):
+        load_dataset(spark, "csv", f"{csv_root}/train/images", f"{csv_root}/test/fineLabels").count()
