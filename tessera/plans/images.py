@@ -235,7 +235,7 @@ SHAPE_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM image_rows),
 s AS (
   SELECT split, count(*) AS n,
-         min(len(image)) AS iw_min, max(len(image)) AS iw_max,
+         min(len(image))::INTEGER AS iw_min, max(len(image))::INTEGER AS iw_max,
          count(coarse_label) AS nc, count(fine_label) AS nf
   FROM r GROUP BY split
 )
@@ -476,7 +476,7 @@ MAP_BATCHES_SQL = (
     + VALID_ROWS_SQL
     + """,
 o AS (SELECT id, image, (row_number() OVER (ORDER BY id) - 1) // 100 AS batch_id FROM valid WHERE split = 'train')
-SELECT batch_id, count(*) AS rows, sum(list_sum(image)) / (count(*) * 3072.0) / 255.0 AS mean_pixel
+SELECT batch_id, count(*) AS rows, sum(list_sum(image))::DOUBLE / (count(*) * 3072) / 255 AS mean_pixel
 FROM o GROUP BY batch_id
 """
 )

@@ -105,7 +105,7 @@ ACCURACY_SQL = (
     "WITH "
     + PARSED_SQL
     + """
-SELECT run_id, count(*) AS scored, sum((label = prediction)::BIGINT) AS correct,
+SELECT run_id, count(*) AS scored, sum((label = prediction)::BIGINT)::BIGINT AS correct,
        sum((label = prediction)::BIGINT) / count(*) AS accuracy
 FROM parsed WHERE scored_at IS NOT NULL AND label IS NOT NULL AND prediction IS NOT NULL GROUP BY run_id
 """
@@ -124,7 +124,7 @@ ACCURACY_BY_STEP_SQL = (
     "WITH "
     + PARSED_SQL
     + """
-SELECT run_id, worker, step, count(*) AS rows, sum((label = prediction)::BIGINT) AS correct,
+SELECT run_id, worker, step, count(*) AS rows, sum((label = prediction)::BIGINT)::BIGINT AS correct,
        sum((label = prediction)::BIGINT) / count(*) AS accuracy, min(accuracy) AS printed, min(scored_at) AS first_at
 FROM parsed WHERE scored_at IS NOT NULL AND label IS NOT NULL AND prediction IS NOT NULL AND step IS NOT NULL
 GROUP BY run_id, worker, step
@@ -150,7 +150,7 @@ ACCURACY_PER_CLASS_SQL = (
     "WITH "
     + PARSED_SQL
     + """,
-k AS (SELECT run_id, label, count(*) AS rows, sum((label = prediction)::BIGINT) AS correct
+k AS (SELECT run_id, label, count(*) AS rows, sum((label = prediction)::BIGINT)::BIGINT AS correct
       FROM parsed WHERE scored_at IS NOT NULL AND label IS NOT NULL AND prediction IS NOT NULL GROUP BY run_id, label)
 SELECT k.run_id, k.label, c.fine_name, k.rows, k.correct, k.correct / k.rows AS accuracy
 FROM k LEFT JOIN class_map c ON k.label = c.fine_label
@@ -174,7 +174,7 @@ ACCURACY_PER_COARSE_CLASS_SQL = (
 j AS (SELECT p.run_id, a.coarse_label AS coarse_label, a.coarse_name, b.coarse_label AS predicted
       FROM parsed p JOIN class_map a ON p.label = a.fine_label JOIN class_map b ON p.prediction = b.fine_label
       WHERE p.scored_at IS NOT NULL)
-SELECT run_id, coarse_label, coarse_name, count(*) AS rows, sum((coarse_label = predicted)::BIGINT) AS correct,
+SELECT run_id, coarse_label, coarse_name, count(*) AS rows, sum((coarse_label = predicted)::BIGINT)::BIGINT AS correct,
        sum((coarse_label = predicted)::BIGINT) / count(*) AS accuracy
 FROM j GROUP BY run_id, coarse_label, coarse_name
 """
