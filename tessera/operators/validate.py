@@ -98,6 +98,13 @@ def valid_rows(image_rows: DataFrame, class_map: DataFrame, columns: list[str] |
     return checked.distinct()
 
 
+def valid_copies(image_rows: DataFrame, class_map: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid rows with their copies still in: for jobs that need only a few ids
+    and de-duplicate after picking them, instead of shuffling every row."""
+    cols = columns or image_rows.columns
+    return with_reason(image_rows, class_map).where(F.col("valid")).select(*cols)
+
+
 def usable_rows(image_rows: DataFrame, label: str = "fine_label", classes: int = FINE_CLASSES) -> DataFrame:
     """Rows with a well-formed image and ``label`` in range, one per id.
 

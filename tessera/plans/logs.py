@@ -85,14 +85,27 @@ def parse_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(table(spark, data_dir, "score_lines"))
 
 
-def set_aside_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+SET_ASIDE_LINES_SQL = (
+    "WITH "
+    + PARSED_SQL
+    + """,
+k AS (SELECT run_id, count(*) AS scored FROM parsed
+      WHERE scored_at IS NOT NULL AND label IS NOT NULL AND prediction IS NOT NULL GROUP BY run_id),
+n AS (SELECT run_id, count(*) AS lines FROM lines GROUP BY run_id)
+SELECT n.run_id, n.lines, n.lines - coalesce(k.scored, 0) AS set_aside FROM n LEFT JOIN k USING (run_id)
+"""
+)
+
+
+def set_aside_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per run that are not scores: run_id, lines, set_aside."""
     ex = _extract(table(spark, data_dir, "score_lines"))
     return ex.groupBy("run_id").agg(
-        F.count("*").alias("lines"), F.sum(F.when(_kept(), 0).otherwise(1)).alias("set_aside")
+        F.count("*").alias("lines"), F.sum(F.when(_kept(), 0).otherwise(1)).cast("long").alias("set_aside")
     )
 
 
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_score_lines(spark, data_dir)
 
@@ -308,3 +321,27 @@ def format_predictions(spark: SparkSession, data_dir: str, output: str | None =
     written = spark.read.parquet(f"{out}/rows")
     written.select("text").write.text(f"{out}/text")
     return written
+
+
+WORKER_THROUGHPUT_SQL = (
+    "WITH "
+    + PARSED_SQL
+    + """,
+s AS (SELECT run_id, worker, count(*) AS scored, min(scored_at) AS first_at, max(scored_at) AS last_at
+      FROM parsed WHERE scored_at IS NOT NULL AND label IS NOT NULL AND prediction IS NOT NULL GROUP BY ALL)
+SELECT run_id, worker, scored, first_at, last_at,
+       CASE WHEN epoch_us(last_at) > epoch_us(first_at)
+            THEN scored / ((epoch_us(last_at) - epoch_us(first_at)) / 1e6) END AS per_second
+FROM s
+"""
+)
+
+
+def worker_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and worker: scored lines, first and last time, scored per second
+    (null when the span is 0), to spot slow or stalled workers."""
+    s = _scores(spark, data_dir).groupBy("run_id", "worker").agg(
+        F.count("*").alias("scored"), F.min("scored_at").alias("first_at"), F.max("scored_at").alias("last_at")
+    )
+    span = (F.unix_micros("last_at") - F.unix_micros("first_at")) / F.lit(1e6)
+    return s.select("run_id", "worker", "scored", "first_at", "last_at", F.when(span > 0, F.col("scored") / span).alias("per_second"))

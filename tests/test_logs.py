@@ -16,6 +16,8 @@ CASES = [
     (L.run_summary, L.RUN_SUMMARY_SQL),
     (L.late_score_lines, L.LATE_SCORE_LINES_SQL),
     (L.format_predictions, L.FORMAT_PREDICTIONS_SQL),
+    (L.set_aside_lines, L.SET_ASIDE_LINES_SQL),
+    (L.worker_throughput, L.WORKER_THROUGHPUT_SQL),
 ]
 
 
