@@ -24,7 +24,7 @@ FEATURE_SLICE = 4
 
 def _images(rb: pa.RecordBatch, col: str, width: int) -> np.ndarray:
     arr = rb.column(col)
-    flat = arr.values.to_numpy(zero_copy_only=False) if len(arr) else np.zeros(0)
+    flat = arr.flatten().to_numpy(zero_copy_only=False) if len(arr) else np.zeros(0)
     return flat.reshape(len(arr), width)
 
 

@@ -189,6 +189,7 @@ def test_read_image_batches_matches_independent_decode(spark, sf001):
 
 
 def test_unsafe_pickle_refused_before_running(tmp_path):
+    # A made-up hostile pickle for the test: loading it would create a file.
     marker = tmp_path / "ran"
 
     class Evil:
