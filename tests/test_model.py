@@ -170,3 +170,18 @@ def test_inference_logits_direct(spark, sf0001):
     rows = _rows(spark, sf0001)
     out = I.logits(rows, bc, SMALL, ["id"]).collect()
     assert len(out) == rows.count() and all(len(r["logits"]) == 100 for r in out)
+
+
+def test_estimator_fit_and_transform(spark, sf0001, tmp_path):
+    from pyspark.ml import Pipeline
+
+    from tessera.model.estimator import ConvClassifier
+
+    rows = _rows(spark, sf0001)
+    train = rows.where(F.col("split") == "train")
+    est = ConvClassifier(spec=SMALL, workDir=str(tmp_path / "fit"), batchSize=8, maxSteps=2, seed=3)
+    model = Pipeline(stages=[est]).fit(train).stages[0]
+    out = model.transform(rows.where(F.col("split") == "test")).collect()
+    assert len(out) == rows.where(F.col("split") == "test").count()
+    assert all(0 <= r["prediction"] < 100 and len(r["logits"]) == 100 for r in out)
+    assert load_model(spark, model.modelPath).step == 2

@@ -38,3 +38,10 @@ def test_score_stream_equals_batch_scoring(spark, sf001, tmp_path):
     assert rows_of_spark(streamed.select(*batch.columns)) == rows_of_spark(batch)
     quarantined = spark.read.parquet(out).where(F.col("reason").isNotNull())
     assert quarantined.count() == quarantined.select("id").distinct().count() > 0
+
+
+def test_accuracy_windows_restart_changes_nothing(spark, sf001, tmp_path):
+    out = str(tmp_path / "acc")
+    first = rows_of_spark(jobs.stream_accuracy_windows(spark, sf001, output=out))
+    again = rows_of_spark(jobs.stream_accuracy_windows(spark, sf001, output=out))
+    assert first == again and len(first) > 0
