@@ -26,9 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     the executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")

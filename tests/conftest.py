@@ -18,7 +18,6 @@ def spark():
     from pyspark.sql import SparkSession
 
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
-    ckpt = tempfile.mkdtemp(prefix="tessera-test-ckpt-")
     s = (
         SparkSession.builder.master("local[8]")
         .appName("tessera-tests")
@@ -27,11 +26,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.checkpoint.dir", ckpt)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(ckpt)
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))
     from tessera.session import ship_package
 
     ship_package(s)
