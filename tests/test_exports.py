@@ -67,3 +67,23 @@ def test_strict_and_lenient_parsing(spark):
     assert ints == [[1, 2, 3], None, None, None, [4, 5], None, None]
     assert vecs == [[1.0, 2.0, 3.0], [], None, [1.0, 2.0], [4.0, 5.0], [9999999999.0], [0.5, 0.001]]
     assert df.select(F.lit(1)).count() == len(texts)
+
+
+def test_read_lines_numbers_lines_across_file_splits(spark, tmp_path):
+    from tessera.sources.text_exports import read_lines
+
+    # Made-up text files: each line holds its own file and line number.
+    for f in range(3):
+        with open(tmp_path / f"part-{f:05d}", "w") as out:
+            for i in range(4000 + f):
+                out.write(f"{f},{i}," + "x" * 90 + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        rows = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 3 * 4000 + 3
+    for r in rows:
+        f, i, _ = r["text"].split(",")
+        assert r["path"].endswith(f"part-{int(f):05d}") and r["line_no"] == int(i)
