@@ -78,3 +78,13 @@ def test_validation_writes_clean_and_quarantine(spark, odd):
     reasons = {r["reason"] for r in df.where(~F.col("valid")).select("reason").distinct().collect()}
     assert reasons <= set(P.validate.REASONS)
     assert df.count() == df.select("id").distinct().count()
+
+
+def test_map_batches_does_not_depend_on_partitions(spark, sf001):
+    a = sorted(map(tuple, P.map_batches(spark, sf001).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = sorted(map(tuple, P.map_batches(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b and len(a) > 0

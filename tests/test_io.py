@@ -257,3 +257,16 @@ def test_load_dataset_reads_every_format_back(spark, sf001, tmp_path):
 
     with pytest.raises(ValueError):
         load_dataset(spark, "csv", f"{csv_root}/train/images", f"{csv_root}/test/fineLabels").count()
+
+
+def test_unparsable_payload_is_quarantined(spark):
+    # Made-up TFRecord file: valid framing around one good Example and one garbage payload.
+    good = TF.encode_example({"image": [1, 2, 3], "label": [0, 1]})
+    content = TF.frame_many([good, b"\xff\xff\xff\xff"])
+    files = spark.createDataFrame([("made/up/part-r-00000", bytearray(content))], "path string, content binary")
+    dec = {r["ordinal"]: r for r in R.decoded_valid_records(files).collect()}
+    assert dec[0]["fault"] is None and list(dec[0]["image"]) == [1, 2, 3]
+    assert dec[1]["fault"] == "not_an_example" and dec[1]["image"] is None
+    examples, quarantine = R.load_examples(files)
+    assert examples.count() == 1
+    assert [r["fault"] for r in quarantine.collect()] == ["not_an_example@1"]
