@@ -23,6 +23,8 @@ def test_ingest_equals_batch_decoder_and_restart_is_exactly_once(spark, sf001, t
     assert spark.read.parquet(out).count() == first
     got = spark.read.parquet(out).where(F.col("fault").isNull()).drop("fault")
     assert rows_of_spark(got) == rows_of_spark(B.read_image_batches(spark, sf001).select(*got.columns))
+    refused = rows_of_spark(jobs.ingest_quarantine(spark, out))
+    assert refused == rows_of_spark(B.unread_batch_files(spark, sf001).select("path", "reason"))
 
 
 def test_score_stream_equals_batch_scoring(spark, sf001, tmp_path):
