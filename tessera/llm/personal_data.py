@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -252,25 +253,25 @@ def find_personal_data(docs: DataFrame, field: ChainField, id_col: str = "doc_id
     return docs.mapInArrow(find, f"doc_id {kind}, text string, base {spans}, added {spans}")
 
 
-def redact(found: DataFrame) -> DataFrame:
-    """(doc_id, text) with every span of ``find_personal_data`` replaced by its kind in angle brackets.
+def redact(text: Column, field: ChainField) -> Column:
+    """``text`` with every span of patterns and field replaced by its kind in angle brackets.
 
-    Spans that overlap are replaced together, under the first one's name.
+    Spans that overlap are replaced together, under the first one's name.  Null stays null.
     """
     @F.pandas_udf("string")
-    def cut(texts, base, added):
+    def clean(texts: pd.Series) -> pd.Series:
+        known = [pattern_spans(t or "") for t in texts]
         out = []
-        for text, *lists in zip(texts, base, added):
-            spans = sorted((s["start"], s["end"], s["kind"]) for found in lists for s in found)
+        for text, *lists in zip(texts, known, added_spans(field, [t or "" for t in texts], known)):
             parts, done = [], 0
-            for a, b, kind in spans:
-                if a >= done:
-                    parts += [text[done:a], f"<{KINDS[kind]}>"]
-                done = max(done, b)
-            out.append("".join([*parts, text[done:]]) if spans else text)
-        return texts.__class__(out, dtype=object)
-
-    return found.select("doc_id", cut("text", "base", "added").alias("text"))
+            for start, end, kind in sorted((s[1], s[2], s[0]) for found in lists for s in found):
+                if start >= done:
+                    parts += [text[done:start], f"<{KINDS[kind]}>"]
+                done = max(done, end)
+            out.append("".join([*parts, text[done:]]) if parts else text)
+        return pd.Series(out, dtype=object)
+
+    return clean(text)
 
 
 def _written(spans: Column) -> Column:

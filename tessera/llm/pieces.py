@@ -261,8 +261,13 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def piece_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document as piece ids, and whether they decode to the same text."""
+def to_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, n_pieces, ids, restored) for ``docs``; ``restored`` tells whether the ids decode to the same text."""
     model = PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = decode_pieces(encode_pieces(table(spark, data_dir, "documents"), model), model)
+    encoded = decode_pieces(encode_pieces(docs, model), model)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def piece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether they decode to the same text."""
+    return to_pieces(table(spark, data_dir, "documents"))

@@ -78,8 +78,7 @@ def test_search_equals_exhaustive_search():
 def test_odd_rows_and_redaction(spark, odd_docs, field):
     more = spark.createDataFrame([(900, "mail me.x@y.org now, 10.0.0.1!")], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").unionByName(more)
-    found = P.find_personal_data(docs, field)
-    clean = {r.doc_id: r.text for r in P.redact(found).collect()}
+    clean = {r.doc_id: r.text for r in docs.withColumn("text", P.redact(docs.text, field)).collect()}
     assert clean.pop(900) == "mail <email> now, <ip>!"
     assert clean == {r.doc_id: r.text for r in odd_docs.collect()}
     assert P.find_personal_data(docs.limit(0), field).count() == 0
