@@ -164,7 +164,8 @@ def _confirm(width: int, percent: int):
 
 
 def _links_in_bins(bins: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    dealt = bins.join(texts, "id").select("bin", "id", "asks", "text").repartition("bin").sortWithinPartitions("bin")
+    # The clusters grow with the corpus, so they are never broadcast, however few they are today.
+    dealt = bins.join(texts.hint("merge"), "id").select("bin", "id", "asks", "text").repartition("bin").sortWithinPartitions("bin")
     return staged(dealt.mapInArrow(_confirm(width, percent), "a bigint, b bigint"), "links")
 
 
