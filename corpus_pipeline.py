@@ -17,7 +17,8 @@ from tessera.session import ship_package, table
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Documents whose id is in ``chosen``; null ids match each other."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen"))
+    # The chosen ids grow with the corpus, so they are never broadcast.
+    ids = chosen.select(F.col("doc_id").alias("_chosen")).hint("merge")
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_chosen"]), "left_semi")
 
 
