@@ -225,7 +225,10 @@ def added_spans(field: ChainField, texts: list[str], known: list[list[Span]]) ->
 
 def labelled_sample(docs: DataFrame, size: int = 1000) -> list[tuple[str, list[Span]]]:
     """Up to ``size`` texts with digits or ``@``, chosen by a hash of the id, labelled by the patterns."""
-    rows = id_and_text(docs, "doc_id", "text").where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).collect()
+    marked = id_and_text(docs, "doc_id", "text").where(F.col("text").rlike("[0-9@]"))
+    # Ids are ranked first: ranking whole texts would send many more of them to the driver.
+    chosen = marked.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    rows = marked.join(F.broadcast(chosen), "doc_id").collect()
     return [(r.text, pattern_spans(r.text)) for r in rows]
 
 
