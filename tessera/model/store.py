@@ -103,6 +103,7 @@ def save_model(spark: SparkSession, state: ModelState, path: str) -> str:
     (
         spark.createDataFrame(_params_table(state), PARAMS_SCHEMA)
         .write.mode("overwrite")
+        .partitionBy("slot")
         .option("compression", "none")
         .option("parquet.enable.dictionary", "false")
         .parquet(f"{path}/params")
@@ -114,11 +115,13 @@ def save_model(spark: SparkSession, state: ModelState, path: str) -> str:
     return path
 
 
-def load_model(spark: SparkSession, path: str) -> ModelState:
-    """Read a model saved by ``save_model``."""
+def load_model(spark: SparkSession, path: str, weights_only: bool = False) -> ModelState:
+    """Read a model saved by ``save_model``; ``weights_only`` leaves out the optimizer's
+    moments, which are two thirds of a trained model and of no use for scoring."""
     meta = spark.read.parquet(f"{path}/meta").first()
     spec = NetworkSpec.from_dict(json.loads(meta["spec"]))
-    tbl = spark.read.parquet(f"{path}/params").toArrow()
+    params = spark.read.parquet(f"{path}/params")
+    tbl = (params.where("slot = 'value'") if weights_only else params).toArrow()
     names, slots_col, chunks = tbl.column("name").to_pylist(), tbl.column("slot").to_pylist(), tbl.column("chunk").to_pylist()
     shapes = tbl.column("shape").to_pylist()
     values = tbl.column("values").combine_chunks()

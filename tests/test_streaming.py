@@ -1,3 +1,6 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.model.store import save_model
@@ -47,3 +50,20 @@ def test_accuracy_windows_restart_changes_nothing(spark, sf001, tmp_path):
     first = rows_of_spark(jobs.stream_accuracy_windows(spark, sf001, output=out))
     again = rows_of_spark(jobs.stream_accuracy_windows(spark, sf001, output=out))
     assert first == again and len(first) > 0
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_accuracy_windows_lose_no_line_of_late_files(spark, sf001, tmp_path, reverse):
+    """Lines that arrive in six files, in any order, give the same windows as one file."""
+    import pyarrow.parquet as pq
+
+    lines = pq.read_table(f"{sf001}/score_lines.parquet")
+    folder = tmp_path / "score_lines.parquet"
+    folder.mkdir()
+    size = -(-lines.num_rows // 6)
+    for k in range(6):
+        part = folder / f"part-{k}.parquet"
+        pq.write_table(lines.slice(k * size, size), part)
+        when = 1_700_000_000 + (-k if reverse else k) * 60
+        os.utime(part, (when, when))
+    assert_same(jobs.stream_accuracy_windows(spark, str(tmp_path)), sf001, jobs.STREAM_ACCURACY_WINDOWS_SQL)
