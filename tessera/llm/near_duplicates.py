@@ -24,6 +24,8 @@ from tessera.session import table
 TREES, DEPTH, MIN_DEPTH, NEIGHBOURS = 20, 8, 4, 8
 #: Signature values compared before two documents become candidates, and how many must agree.
 SKETCH, AGREE = 64, 32
+#: Slots of the map of candidate ids: 4,096 rows of 4 KB, so at most 16 MB are broadcast.
+SLOTS, SLOTS_A_ROW = 1 << 27, 1 << 15
 #: Documents compared exhaustively at once, and those that all blocks of a larger cluster share.
 BLOCK, PIVOTS = 512, 64
 
@@ -80,7 +82,9 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(0, batch.num_rows, 2000):
             rows = batch.slice(k, 2000)
             values = np.frombuffer(b"".join(rows.column(1).to_pylist()), ">u2").reshape(rows.num_rows, _HASHES)
-            sketch = pa.array([v.tobytes() for v in values[:, -SKETCH:].astype(np.uint8)], pa.binary())
+            # Four bits of each value: chance agreement is 1 in 16, far below the share asked for.
+            low = (values[:, -SKETCH:] & 15).astype(np.uint8)
+            sketch = pa.array([v.tobytes() for v in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())
             for tree in range(TREES):
                 order = (np.arange(DEPTH) + tree * MIN_DEPTH) % (TREES * MIN_DEPTH)
                 keys = pa.array([bytes([tree]) + v.tobytes() for v in np.ascontiguousarray(values[:, order])], pa.binary())
@@ -94,7 +98,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks().to_batches()[0]
         n = batch.num_rows
         keys = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(n, -1)[:, : 1 + 2 * MIN_DEPTH]
-        sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(n, SKETCH)
+        packed = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(n, SKETCH // 2)
+        sketches = np.concatenate((packed >> 4, packed & 15), 1)
         ids = batch.column(1).to_numpy()
         pairs = []
         for step in range(1, min(NEIGHBOURS, n - 1) + 1):
@@ -163,9 +168,21 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose id is in ``ids``, and few others, found without a shuffle of texts.
+
+    Ids are marked in a bitmap of fixed size.  Up to some ten million ids almost no
+    other text passes; with far more, the map fills up and only stops helping.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    row, place = F.floor(slot / SLOTS_A_ROW), slot % SLOTS_A_ROW
+    marks = ids.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    return texts.withColumn("row", row).join(F.broadcast(marks), "row").where(F.getbit(byte, (place % 8).cast("int")) == 1).select("id", "text")
+
+
 def _links_in_bins(bins: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    # The clusters grow with the corpus, so they are never broadcast, however few they are today.
-    dealt = bins.join(texts.hint("merge"), "id").select("bin", "id", "asks", "text").repartition("bin").sortWithinPartitions("bin")
+    dealt = bins.join(_texts_of(bins, texts), "id").select("bin", "id", "asks", "text").repartition("bin").sortWithinPartitions("bin")
     return staged(dealt.mapInArrow(_confirm(width, percent), "a bigint, b bigint"), "links")
 
 
