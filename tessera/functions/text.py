@@ -81,11 +81,18 @@ def parse_iso_utc(text: Column | str) -> Column:
 
 
 def format_iso_utc(ts: Column | str) -> Column:
-    """UTC time as ``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` unless the fraction is 0."""
-    t = F.to_utc_timestamp(_col(ts), F.current_timezone())
-    base = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(t, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    """UTC time as ``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` unless the fraction is 0.
+
+    Counted from the epoch, since local time skips an hour where clocks change.
+    """
+    seconds = F.unix_seconds(_col(ts))
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    second = F.pmod(seconds, F.lit(86400))
+    clock = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    base = F.format_string("%sT%02d:%02d:%02d", day, *clock)
+    frac = F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000))
+    text = F.when(frac == 0, base).otherwise(F.format_string("%s.%06d", base, frac))
+    return F.when(_col(ts).isNotNull(), text)
 
 
 def prediction_line(ts: Column | str, label: Column | str, prediction: Column | str) -> Column:

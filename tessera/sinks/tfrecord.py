@@ -2,9 +2,11 @@
 
 Each task writes the ``payload`` column of its partition, framed with CRCs, to a
 temporary file under ``<path>/_temporary/<job>``; the driver's ``commit`` moves
-every task file to ``<path>/part-r-NNNNN`` and ``abort`` deletes them, so a
-failed write leaves no partial part file visible.  Files are written through
-``pyarrow.fs``, so any file system Arrow supports works.
+every task file to ``<path>/part-r-NNNNN-<job>`` and ``abort`` deletes the job's
+files, so a failed write leaves nothing behind.  The job's name keeps appended
+files beside those already there.  Earlier files are never deleted: overwriting
+is refused.  Files are written through ``pyarrow.fs``, so any file system Arrow
+supports works.
 """
 
 from __future__ import annotations
@@ -70,23 +72,27 @@ class TFRecordWriter(DataSourceArrowWriter):
                 out.close()
         if out is None:
             return WrittenFile(None, None, 0)
-        return WrittenFile(temp, f"{base}/part-r-{pid:05d}", n)
+        return WrittenFile(temp, f"{base}/part-r-{pid:05d}-{self.job}", n)
 
     def commit(self, messages: list[WrittenFile]) -> None:
         fs, base = _fs(self.path)
         for m in messages:
             if m is not None and m.temp:
                 fs.move(m.temp, m.final)
-        info = fs.get_file_info(f"{base}/_temporary/{self.job}")
-        if info.type.name != "NotFound":
-            fs.delete_dir(f"{base}/_temporary/{self.job}")
+        self._clear(fs, base)
 
     def abort(self, messages: list[WrittenFile]) -> None:
         fs, base = _fs(self.path)
         for m in messages:
-            if m is not None and m.temp:
-                if fs.get_file_info(m.temp).type.name != "NotFound":
-                    fs.delete_file(m.temp)
+            if m is not None and m.final and fs.get_file_info(m.final).type.name != "NotFound":
+                fs.delete_file(m.final)
+        self._clear(fs, base)
+
+    def _clear(self, fs, base: str) -> None:
+        """Delete the job's own temporary folder, with what failed tasks left in it."""
+        folder = f"{base}/_temporary/{self.job}"
+        if fs.get_file_info(folder).type.name != "NotFound":
+            fs.delete_dir(folder)
 
 
 class TFRecordDataSource(DataSource):
@@ -101,6 +107,8 @@ class TFRecordDataSource(DataSource):
         return "payload binary"
 
     def writer(self, schema, overwrite: bool) -> TFRecordWriter:
+        if overwrite:
+            raise ValueError("this format does not overwrite; append, or choose a new folder")
         return TFRecordWriter(self.options["path"], uuid.uuid4().hex)
 
 
@@ -115,6 +123,12 @@ def register(spark) -> None:
 
 
 def write_payloads(df, path: str) -> None:
-    """Write the ``payload`` column of ``df`` as TFRecord files under ``path``."""
-    register(df.sparkSession)
-    df.select("payload").write.format(FORMAT).mode("append").save(path)
+    """Add the ``payload`` column of ``df`` as TFRecord files under ``path``.
+
+    A path without a scheme belongs to the cluster's default file system.
+    """
+    spark = df.sparkSession
+    register(spark)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    df.select("payload").write.format(FORMAT).mode("append").save(store.makeQualified(folder).toString())

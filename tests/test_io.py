@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.plans import batch_files as B
 from tessera.plans import records as R
 from tessera.plans import writers as W
+from tessera.sinks.tfrecord import write_payloads
 from tessera.sources import pickles
 from tessera.sources import tfrecord as TF
 from tests.oracle import assert_same
@@ -270,3 +271,32 @@ def test_unparsable_payload_is_quarantined(spark):
     examples, quarantine = R.load_examples(files)
     assert examples.count() == 1
     assert [r["fault"] for r in quarantine.collect()] == ["not_an_example@1"]
+
+
+def test_tfrecord_appends_keep_earlier_files(spark, tmp_path):
+    path = str(tmp_path / "records")
+    for text in ("first", "second"):
+        write_payloads(spark.createDataFrame([(bytearray(text.encode()),)], "payload binary"), path)
+    found = b"".join(open(f, "rb").read() for f in glob.glob(f"{path}/part-r-*"))
+    assert b"first" in found and b"second" in found
+    with pytest.raises(Exception, match="does not overwrite"):
+        spark.createDataFrame([(bytearray(b"x"),)], "payload binary").write.format("tessera_tfrecord").mode("overwrite").save(path)
+    assert len(glob.glob(f"{path}/part-r-*")) >= 2
+
+
+def test_failed_tfrecord_write_leaves_nothing(spark, tmp_path):
+    path = str(tmp_path / "records")
+    rows = spark.range(0, 100, 1, 2).select(F.when(F.col("id") == 99, F.raise_error(F.lit("made up"))).otherwise(F.lit("x")).cast("binary").alias("payload"))
+    with pytest.raises(Exception, match="made up"):
+        write_payloads(rows, path)
+    assert not [f for f in glob.glob(f"{path}/**", recursive=True) if os.path.isfile(f)]
+
+
+def test_newer_pickles_and_pixel_types():
+    batch = {"data": np.zeros((1, 3072), np.uint8), "fine_labels": [1], "coarse_labels": [2], "filenames": ["a.png"]}
+    loaded, fault = pickles.load_batch(pickle.dumps(batch, protocol=4))
+    assert fault is None and pickles.check_batch(loaded, strict_labels=False)[1] is None
+    # A made-up pickle that would run a command if it were loaded.
+    assert pickles.load_batch(pickle.dumps(os.getcwd, protocol=4))[1].startswith("unsafe_global")
+    wide = batch | {"data": batch["data"].astype(np.int64)}
+    assert pickles.check_batch(wide, strict_labels=False)[1] == "data_type"

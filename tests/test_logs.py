@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.text import format_iso_utc, parse_iso_utc
 from tessera.plans import logs as L
 from tests.oracle import assert_same, duck
 
@@ -54,3 +55,14 @@ def test_parse_rules_on_made_up_lines(spark):
     assert got[0]["step"] == 3 and got[0]["accuracy"] == 0.25
     assert got[0]["scored_at"] == dt.datetime(2026, 1, 5, 0, 0, 20, 146962)
     assert got[1]["step"] is None and got[1]["label"] == 1
+
+
+def test_time_text_where_clocks_change(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        texts = ["2026-03-08T02:30:00", "1969-12-31T23:59:59.500000", "2026-11-01T01:15:00.000007"]
+        df = spark.createDataFrame([(t,) for t in texts], "text string")
+        assert [r[0] for r in df.select(format_iso_utc(parse_iso_utc("text"))).collect()] == texts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -1,5 +1,10 @@
+import os
 import random
+import uuid
 
+import pandas as pd
+
+from tessera.operators.batching import assign_batches, map_batches
 from tessera.operators.ordering import ordinals, prior_max, zip_by_position
 
 
@@ -45,3 +50,15 @@ def test_zip_by_position_reports_unequal_groups(spark):
     pairs, bad = zip_by_position(left, right, ["grp"])
     assert sorted((r["ordinal"], r["l"], r["r"]) for r in pairs.collect()) == [(0, "x0", "r0"), (1, "x1", "r1")]
     assert [(r["grp"], r["left_rows"], r["right_rows"]) for r in bad.collect()] == [("b", 1, 0)]
+
+
+def test_setup_runs_once_per_worker(spark):
+    rows = spark.range(60)
+    batches = assign_batches(rows, batch_size=5)
+
+    def run(batch, state):
+        return pd.DataFrame({"pid": [os.getpid()], "state": [state]})
+
+    got = map_batches(rows, batches, run, "pid long, state string", setup=lambda: uuid.uuid4().hex).collect()
+    assert len(got) == 12
+    assert len({(r.pid, r.state) for r in got}) == len({r.pid for r in got})
