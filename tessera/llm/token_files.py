@@ -20,6 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 from typing import BinaryIO
 
 import numpy as np
@@ -40,6 +41,8 @@ _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _TWO_SPACES = re.compile(f"[{_SPACE}][{_SPACE}]")
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: ASCII marks; the tokenizer always cuts between a letter and a run of them that ends a piece.
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Pieces a worker remembers; some hundred bytes each.
 CACHED_PIECES = 1 << 20
 
@@ -111,6 +114,8 @@ class PieceEncoder(dict):
     The tokenizer never joins what stands before white space with what follows,
     so each piece is encoded once and looked up afterwards.  A key is a piece
     without its leading space; a key that ends in a space stands for itself.
+    Marks after a word ("word," or "word...") are encoded apart from it, so a word
+    costs one encoding however it is punctuated.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -119,6 +124,9 @@ class PieceEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
+        names = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(names.values()) + 1, bool)
+        self._opens[[k for name, k in names.items() if name[0] == "\u0120"]] = True  # how byte-level vocabularies write a space
 
     @staticmethod
     def _keys(text: str) -> list[str]:
@@ -131,18 +139,37 @@ class PieceEncoder(dict):
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         keys = [self._keys(t) for t in texts]
-        new = list(set().union(*keys) - self.keys())
+        new = set(filterfalse(self.__contains__, set().union(*keys)))
         if len(self) + len(new) > CACHED_PIECES:
-            self.clear()
-            new = list(set().union(*keys))
-        for k in range(0, len(new), 10000):
-            part = new[k : k + 10000]
-            said = [p[:-1] if p[-1:] == " " else p if p[:1] == "\n" else " " + p for p in part]
-            for key, e in zip(part, self._tokenizer.encode_batch_fast(said, add_special_tokens=False)):
-                self[key] = np.array(e.ids, "<u4").tobytes()
+            # Common words were met first, so the later half makes room.
+            for key in list(self)[CACHED_PIECES // 2 :]:
+                del self[key]
+            new = set(filterfalse(self.__contains__, set().union(*keys)))
+        marked = {}
+        for key in new:
+            word = key.rstrip(_MARKS)
+            # Latin letters only: on those, every version of Unicode agrees.
+            if word != key and word[-1:].isalpha() and word[-1] < "\u0250":
+                marked[key] = word, key[len(word) :] + " "
+        self._learn(list(filterfalse(self.__contains__, new.difference(marked).union(*marked.values()))))
+        for key, (word, marks) in marked.items():
+            self[key] = self[word] + self[marks]
         for k in keys:
             yield b"".join(map(self.__getitem__, k))
 
+    def _learn(self, keys: list[str]) -> None:
+        # Plain words are encoded as one text: only the first token of each starts with a space.
+        words = list(filter(str.isalpha, keys))
+        for k in range(0, len(words), 10000):
+            part = words[k : k + 10000]
+            ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = (4 * np.append(np.flatnonzero(self._opens[ids]), len(ids))).tolist()
+            self.update(zip(part, map(ids.tobytes().__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
+        rest = list(filterfalse(str.isalpha, keys))
+        said = [p[:-1] if p[-1:] == " " else p if p[:1] == "\n" else " " + p for p in rest]
+        for key, e in zip(rest, self._tokenizer.encode_batch_fast(said, add_special_tokens=False)):
+            self[key] = np.array(e.ids, "<u4").tobytes()
+
 
 _ENCODERS: dict[str, PieceEncoder] = {}
 

@@ -15,7 +15,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_files_hold_every_document_in_order(spark, some_docs, odd_docs):
     # Made-up spacing and control characters next to white space.
-    more = spark.createDataFrame([(500, "a  b\n\n c \x1c\nd  e"), (501, " lead"), (501, "!\x1f x  y"), (502, "<|endoftext|> x"), (None, "no id")], "doc_id long, text string")
+    more = spark.createDataFrame([(500, "a  b\n\n c \x1c\nd  e"), (501, " lead"), (501, "!\x1f x  y"), (502, "<|endoftext|> x"), (503, "it's, it'S' x'. don't've... a_, É!? 'tis' 5%, \n(so)- w,x;\nend.'s"), (None, "no id")], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").unionByName(more).unionByName(some_docs.selectExpr("doc_id + 1000 AS doc_id", "text"))
     folder = new_work_dir(spark, "token-test")
     files = T.write_token_files(docs, folder, TOKENIZER, end_id=2)
@@ -31,6 +31,13 @@ def test_files_hold_every_document_in_order(spark, some_docs, odd_docs):
         start += len(ids)
 
 
+def test_a_full_cache_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(T, "CACHED_PIECES", 8)
+    encoder, tokenizer = T.PieceEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    for text in ("one two, three. four", "five one six", "seven eight nine! ten", "one two, three. nine", "a b c d e f g h i j k l"):
+        assert list(encoder.encode([text])) == [np.array(tokenizer.encode(text).ids, "<u4").tobytes()]
+
+
 def test_one_document_is_read_from_its_own_frame():
     out = io.BytesIO()
     writer = T.TokenFileWriter(out)
