@@ -105,12 +105,17 @@ def valid_copies(image_rows: DataFrame, class_map: DataFrame, columns: list[str]
     return with_reason(image_rows, class_map).where(F.col("valid")).select(*cols)
 
 
-def usable_rows(image_rows: DataFrame, label: str = "fine_label", classes: int = FINE_CLASSES) -> DataFrame:
+def usable_copies(image_rows: DataFrame, label: str = "fine_label", classes: int = FINE_CLASSES, columns: list[str] | None = None) -> DataFrame:
+    """Rows with a well-formed image and ``label`` in range, with their copies still in."""
+    return image_rows.where(well_formed() & label_in_range(label, classes)).select(*(columns or image_rows.columns))
+
+
+def usable_rows(image_rows: DataFrame, label: str = "fine_label", classes: int = FINE_CLASSES, columns: list[str] | None = None) -> DataFrame:
     """Rows with a well-formed image and ``label`` in range, one per id.
 
     This is the looser rule of the writers, which do not consult the hierarchy.
     """
-    return image_rows.where(well_formed() & label_in_range(label, classes)).distinct()
+    return usable_copies(image_rows, label, classes, columns).distinct()
 
 
 def one_per_id(image_rows: DataFrame) -> DataFrame:

@@ -354,8 +354,8 @@ SELECT r.id, r.split, g.group_id, g.group_size, g.splits FROM r JOIN g ON r.imag
 
 def duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose pixel vector equals another id's, with their group."""
-    rows = validate.one_per_id(_rows(spark, data_dir).select("id", "split", "image"))
-    return images.duplicate_groups(rows)
+    rows = _rows(spark, data_dir).select("id", "split", "image")
+    return images.duplicate_groups(images.rows_sharing_images(rows))
 
 
 TRAIN_TEST_LEAKAGE_SQL = """
@@ -371,8 +371,8 @@ FROM r t JOIN tr ON t.image IS NOT DISTINCT FROM tr.image WHERE t.split = 'test'
 
 def train_test_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ids whose exact pixels occur in the training split."""
-    rows = validate.one_per_id(_rows(spark, data_dir).select("id", "split", "image", "fine_label"))
-    return images.train_test_leakage(rows)
+    rows = _rows(spark, data_dir).select("id", "split", "image", "fine_label")
+    return images.train_test_leakage(images.rows_sharing_images(rows, across_splits=True))
 
 
 # --- batch schedule -----------------------------------------------------------------
@@ -467,8 +467,10 @@ SELECT ordinal // 100 AS batch_id, (ordinal % 100)::INTEGER AS pos, id, image FR
 def preview_images(spark: SparkSession, data_dir: str, n: int = 10, batch_size: int = 100) -> DataFrame:
     """Up to ``n`` images of each training batch: batch_id, pos, id, image."""
     train, b = _train_batches(spark, data_dir, batch_size)
-    imgs = valid_images(spark, data_dir, ["id", "split", "image"]).where(F.col("split") == "train").select("id", "image")
-    return batching.preview(b, imgs, n).select("batch_id", "pos", "id", "image")
+    copies = validate.valid_copies(_rows(spark, data_dir), _classes(spark, data_dir), ["id", "split", "image"])
+    imgs = copies.where(F.col("split") == "train").select("id", "image")
+    # Copies go after the join, so only chosen images are compared.
+    return batching.preview(b, imgs, n).select("batch_id", "pos", "id", "image").distinct()
 
 
 MAP_BATCHES_SQL = (

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tessera.operators import validate
 from tessera.operators.ordering import ordinals
 from tessera.schema import FINE_CLASSES
-from tessera.session import new_work_dir, ship_package, table
+from tessera.session import new_work_dir, ship_package, table, written_once
 from tessera.sinks.tfrecord import write_payloads
 from tessera.sources import tfrecord as R
 
@@ -172,6 +172,6 @@ def export_tfrecords(spark: SparkSession, data_dir: str, output: str | None = No
     split, ordinal, image, label."""
     ship_package(spark)
     out = output or new_work_dir(spark, "export-tfrecords")
-    rows = validate.usable_rows(table(spark, data_dir, "image_rows")).select("id", "split", "image", "fine_label")
+    rows = written_once(validate.usable_rows(table(spark, data_dir, "image_rows"), columns=["id", "split", "image", "fine_label"]), "usable-rows")
     dirs = write_tfrecords(rows, out, parts)
     return read_tfrecord_dirs(spark, dirs)

@@ -55,6 +55,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, for inputs that several jobs read."""
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Data files directly under ``path``, sorted by name (hidden files skipped)."""
     jvm = spark.sparkContext._jvm
