@@ -74,5 +74,5 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 8, id_col: str = "do
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without lines that an earlier one holds."""
-    return remove_repeated_lines(table(spark, data_dir, "documents")).select("doc_id", F.size("removed").cast("bigint").alias("n_removed"), "removed", "text")
+    """Every document without lines, short ones included, that occurred before; blank lines stay."""
+    return remove_repeated_lines(table(spark, data_dir, "documents"), min_words=1).select("doc_id", F.size("removed").cast("bigint").alias("n_removed"), "removed", "text")

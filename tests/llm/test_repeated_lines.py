@@ -36,3 +36,11 @@ def test_odd_ids(spark, odd_docs):
     got = sorted((r.doc_id or 0, r.text or "") for r in R.remove_repeated_lines(docs).collect())
     assert got == [(0, ""), (0, "rest"), (1, line), (1, line)]
     assert R.remove_repeated_lines(odd_docs.limit(0)).count() == 0
+
+
+def test_short_lines_stay_once(spark, tmp_path):
+    # Made-up texts with short lines, one of them without spaces.
+    rows = [(1, "All rights reserved.\n\n版权所有"), (2, "new\n\nall  rights reserved."), (3, "版权所有\nlast")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_removed, r.text) for r in R.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {1: (0, rows[0][1]), 2: (1, "new\n\n"), 3: (1, "last")}
