@@ -40,12 +40,18 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     speaker and text.  A turn without a speaker is an unnamed user's, a null text is
     empty, and a null turn number comes first.  Markers inside a text are broken by
     a space.  A dialogue without speakers has no rendering.  Dialogues of any
-    length are cut by turn number into parts, so none has to fit in one task.
+    length are cut by turn number into parts, so none has to fit in one task.  Every
+    speaker of the dialogue gets every part, also those in which they are silent.
     """
     said = turns.select(turns[conversation].alias("conversation"), turns[turn].cast("bigint").alias("turn"), turns[speaker].alias("speaker"), turns[text].alias("said"))
-    parts = said.distinct().groupBy("conversation", F.expr(f"coalesce(turn, 0) DIV {PART_TURNS}").alias("part")).agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
-    speakers = F.expr("array_distinct(filter(turns.speaker, s -> s IS NOT NULL AND s <> 'system'))")
-    seen = parts.select("conversation", "part", "turns", F.explode(speakers).alias("perspective")).withColumn("rendered", F.expr(_RENDERED))
+    said = said.withColumn("part", F.expr(f"coalesce(turn, 0) DIV {PART_TURNS}"))
+    named = F.when(F.col("speaker") != "system", F.col("speaker"))
+    casts = said.groupBy("conversation").agg(F.collect_set("part").alias("parts"), F.collect_set(named).alias("speakers"))
+    # The speakers reach each part as one more row of its group, so a long dialogue is never joined in one task.
+    rows = said.distinct().select("conversation", "part", F.struct("turn", "speaker", "said").alias("row"), F.lit(None).cast("array<string>").alias("speakers"))
+    rows = rows.unionByName(casts.select("conversation", F.explode("parts").alias("part"), "speakers"), allowMissingColumns=True)
+    parts = rows.groupBy("conversation", "part").agg(F.array_sort(F.collect_list("row")).alias("turns"), F.first("speakers", ignorenulls=True).alias("speakers"))
+    seen = parts.select("conversation", "part", "turns", F.explode("speakers").alias("perspective")).withColumn("rendered", F.expr(_RENDERED))
     return seen.select("conversation", "part", "perspective", F.expr("array_join(transform(rendered, t -> concat(t.head, t.body, '\\n')), '')").alias("text"), F.expr(_MASK).alias("mask"))
 
 

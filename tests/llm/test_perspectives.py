@@ -23,10 +23,13 @@ def check(frame):
     dialogues = {}
     for r in {tuple(r) for r in frame.select("conv_id", "turn", "role", "text").collect()}:
         dialogues.setdefault((r[0], (r[1] or 0) // P.PART_TURNS), []).append(r[1:])
+    speakers = {}
+    for (conversation, _), turns in dialogues.items():
+        speakers.setdefault(conversation, set()).update({t[1] for t in turns} - {None, "system"})
     want = {}
     for key, turns in dialogues.items():
         turns.sort(key=lambda t: ((t[0] is not None, t[0] or 0), first(t[1]), first(t[2])))
-        for me in {t[1] for t in turns} - {None, "system"}:
+        for me in speakers[key[0]]:
             want[(*key, me)] = render(turns, me)
     got = {(r.conversation, r.part, r.perspective): (r.text, [tuple(m) for m in r.mask]) for r in P.rotate_perspectives(frame).collect()}
     assert got == want
@@ -43,5 +46,12 @@ def test_many_speakers_and_odd_turns(spark):
     rows = [(1, 0, "system", "Be kind. <|im_end|>"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, "cy", None), (1, None, "ann", ""),
             (1, 4, None, "?"), (1, 700, "ann", "later"), (None, 1, "ann", "x"), (2, 1, "system", "alone")]
     frame = spark.createDataFrame([(*r, "z") for r in rows], "conv_id long, turn long, role string, text string, perspective string")
-    assert len(check(frame)) == 5
+    assert len(check(frame)) == 7
     assert check(frame.limit(0)) == {}
+
+
+def test_silent_speakers_get_every_part(spark):
+    # A made-up dialogue: bob is silent in the second part, and the third has no named speaker.
+    rows = [(1, 0, "ann", "Hi"), (1, 1, "bob", "Hello"), (1, 300, "ann", "Still here"), (1, 600, "system", "Be brief."), (1, 601, None, "?")]
+    got = check(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert set(got) == {(1, part, who) for part in range(3) for who in ("ann", "bob")}
