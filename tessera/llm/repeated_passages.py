@@ -1,11 +1,10 @@
 """Remove byte passages that occurred before, anywhere in the corpus.
 
-Suffixes are sorted by most-significant digits, and only as deep as the shortest
-passage that counts.  Equal groups at that depth are exactly the repeated
-windows.  The first digit is a landmark: in every window the 40-byte string with the
-smallest hash is chosen, so equal windows choose the same one, and a
-landmark that occurs once settles all windows around it.  Only what is left
-is ordered to the full depth, within the groups of the first pass.
+Windows of 100 bytes are compared by 64-bit hash, but only around landmarks.  In
+every window the 40-byte string with the smallest hash is its landmark, so equal
+windows choose the same one, and a landmark that occurs once settles all windows
+around it.  Only windows around repeated landmarks are grouped and hashed in full.
+Two different windows with the same hash would count as equal.
 """
 
 from __future__ import annotations
