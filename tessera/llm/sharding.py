@@ -2,8 +2,8 @@
 
 Each metadata column is cut into cells of about equal row counts.  The curve
 visits all cells, and neighbours on it are neighbours in every column.  Rows are
-sorted by their place on the curve and cut into runs, so one file covers a
-narrow range of each column and its Parquet statistics prune it.
+sorted by their place on the curve and cut into shards, each a folder of its own,
+so one file covers a narrow range of each column and its Parquet statistics prune it.
 """
 
 from __future__ import annotations
@@ -64,15 +64,16 @@ def _cells(df: DataFrame, columns: list[str], bits: int) -> list[Column]:
 
 
 def write_shards(docs: DataFrame, path: str, by: list[str], n_shards: int, key: str = "doc_id", bits: int = BITS) -> DataFrame:
-    """Write ``docs`` under ``path`` in curve order, and return them with ``shard`` and ``slot``.
+    """Write ``docs`` with ``shard`` and ``slot`` under ``path``, a folder ``shard=<n>`` for each shard, and return them.
 
     Numeric columns are cut at their quantiles, others by hash; null joins the
     first cell.  Ties on the curve are ordered by hash of the row and then by
     ``key``, so repeated rows stay together.  Shards are runs of the order whose row
     counts differ by one at most; ``slot`` counts from 0 within the shard.  Columns
-    named like the results are replaced.  Each file is one sorted run.
+    named like the results are replaced.  Each file holds rows of one shard, in curve order.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     docs = docs.drop("shard", "slot")
     cells = _cells(docs, by, bits)
 
@@ -84,18 +85,22 @@ def write_shards(docs: DataFrame, path: str, by: list[str], n_shards: int, key:
     order = ["_curve", "_tie", key]
     sorted_rows = marked.withColumn("_tie", F.xxhash64(*[c for c in docs.columns if c != key])).repartitionByRange(*order).sortWithinPartitions(*order)
     # The id holds the partition in its upper and the row's place in its lower 33 bits.
-    run = sorted_rows.drop("_tie").withColumn("_id", F.monotonically_increasing_id())
+    run = sorted_rows.drop("_tie", "_curve").withColumn("_id", F.monotonically_increasing_id())
     run = run.withColumns({"_run": F.shiftright("_id", 33), "_row": F.col("_id").bitwiseAND((1 << 33) - 1)}).drop("_id")
-    run.write.parquet(path)
-    written = docs.sparkSession.read.schema(run.schema).parquet(path)
-    runs = written.groupBy("_run").agg(F.count("*").alias("_n"))
+    # Ranks need the sizes of all runs, so the sorted rows are written once before they are dealt to shards.
+    ordered = f"{new_work_dir(spark, 'curve-order')}/rows"
+    run.write.option("compression", "zstd").parquet(ordered)
+    rows = spark.read.schema(run.schema).parquet(ordered)
+    runs = rows.groupBy("_run").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1))
     sizes = runs.select("_run", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_total"))
     rank = F.col("_before") + F.col("_row")
     # Shard s holds the ranks from ceil(s * total / n) on.
     shard = F.expr(f"(({n_shards} * (_before + _row)) DIV _total)")
-    ranked = written.join(F.broadcast(sizes), "_run").withColumn("shard", shard.cast("int"))
-    return ranked.withColumn("slot", rank - F.expr(f"(shard * _total + {n_shards - 1}) DIV {n_shards}")).drop("_run", "_row", "_before", "_total", "_curve")
+    ranked = rows.join(F.broadcast(sizes), "_run").withColumn("shard", shard.cast("int"))
+    ranked = ranked.withColumn("slot", rank - F.expr(f"(shard * _total + {n_shards - 1}) DIV {n_shards}")).drop("_run", "_row", "_before", "_total")
+    ranked.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return spark.read.schema(ranked.schema).parquet(path)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

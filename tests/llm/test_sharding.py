@@ -33,3 +33,17 @@ def test_files_are_narrow_in_every_column(spark, sf001):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = [ds.dataset(f).to_table(columns=["lang"])["lang"].to_pylist() for f in ds.dataset(path.removeprefix("file:")).files]
     assert len(files) > 4 and sum(len(set(f)) for f in files if f) < 3 * len(files)
+
+
+def test_each_file_belongs_to_one_shard(spark, sf001):
+    path = f"{new_work_dir(spark, 'shard-test')}/t"
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    H.write_shards(docs, path, ["lang", "source", "n_chars"], 5)
+    slots = {}
+    for file in ds.dataset(path.removeprefix("file:")).files:
+        found = ds.dataset(file).to_table(columns=["slot"])["slot"].to_pylist()
+        assert found == sorted(found)
+        slots.setdefault(file.split("/")[-2], []).extend(found)
+    assert set(slots) == {f"shard={k}" for k in range(5)}
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert sum(map(len, slots.values())) == docs.count()
