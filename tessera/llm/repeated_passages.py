@@ -1,10 +1,13 @@
 """Remove byte passages that occurred before, anywhere in the corpus.
 
-Windows of 100 bytes are compared by 64-bit hash, but only around landmarks.  In
-every window the 40-byte string with the smallest hash is its landmark, so equal
-windows choose the same one, and a landmark that occurs once settles all windows
-around it.  Only windows around repeated landmarks are grouped and hashed in full.
-Two different windows with the same hash would count as equal.
+Suffixes are ordered by their leading bytes, one digit after the other and no
+deeper than a window of 100 bytes, so equal neighbours are the repeated windows.
+Only places that can repeat are ordered.  In every window the 40-byte string with
+the smallest hash is its landmark; equal windows choose the same one, and a landmark
+that occurs once settles all windows around it.  The texts around the others are
+grouped by landmark and sorted outwards from it: to the right through the window's
+end, to the left through its start.  Two places share a window if both orders hold
+them together for long enough.  Groups of one are dropped after each digit.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from tessera.llm.staging import id_and_text, staged
 from tessera.session import table
 
 WINDOW, DIGIT = 100, 40
-#: Windows ordered at once within a task, and landmarks of one group beyond which its windows are dealt out one by one.
-BATCH, GROUP = 1 << 21, 20_000
+#: Places ordered at once within a task, and size of a landmark's group beyond which its windows are dealt out one by one.
+BATCH, GROUP = 1 << 14, 20_000
+REACH = WINDOW - DIGIT
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,23 +74,64 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = data[offsets[k] : offsets[k + 1]].tobytes()
             marks = batch.column(2)[k].values
             at = marks.field("at").to_numpy()
-            first = np.maximum(at - (WINDOW - DIGIT), 0)
+            first = np.maximum(at - REACH, 0)
             around = [text[a : b + WINDOW] for a, b in zip(first.tolist(), at.tolist())]
-            yield pa.RecordBatch.from_arrays([marks.field("digit"), marks.field("many"), pa.array(np.full(len(at), doc_id)), pa.array(first.astype(np.int32)), pa.array(around, pa.binary())],
-                                             ["digit", "many", "doc_id", "start", "around"])
+            yield pa.RecordBatch.from_arrays([marks.field("digit"), marks.field("many"), pa.array(np.full(len(at), doc_id)), pa.array(at), pa.array(around, pa.binary())],
+                                             ["digit", "many", "doc_id", "at", "around"])
 
 
-def _windows(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row, document and start of every window inside the rows' bytes."""
+def _ordered(data: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the rows of ``data`` within their groups, and how many bytes each shares with the row before.
+
+    One pass per digit of eight bytes, the most significant first, over rows that still have an equal neighbour.
+    """
+    digits = np.pad(data, ((0, 0), (0, -data.shape[1] % 8))).view(">u8").astype(np.uint64)
+    order, shared = np.arange(len(data)), np.zeros(len(data), np.int64)
+    tied = np.concatenate(([False], group[1:] == group[:-1]))[: len(data)]
+    for digit in digits.T:
+        active = np.flatnonzero(tied | np.append(tied[1:], False))
+        if not len(active):
+            break
+        run = np.cumsum(~tied)[active]
+        order[active] = order[active][np.lexsort((digit[order[active]], run))]
+        later = np.flatnonzero(tied)
+        unlike = digit[order[later]] ^ digit[order[later - 1]]
+        shared[later] += 8 - sum((unlike >= np.uint64(1 << 8 * k)).astype(np.int64) for k in range(8))
+        tied[later[unlike != 0]] = False
+    return order, shared
+
+
+def _later_windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every window that an earlier place of its landmark's group also begins."""
     around = rows.column("around").to_pylist()
-    data = np.frombuffer(b"".join(around), np.uint8)
-    sizes = np.fromiter(map(len, around), np.int64, len(around))
-    offsets = np.cumsum(sizes) - sizes
-    n = np.maximum(sizes - WINDOW + 1, 0)
-    row = np.repeat(np.arange(len(sizes)), n)
-    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    hashes = S.SpanHash(data).windows(WINDOW)[offsets[row] + within]
-    return hashes, row, rows.column("doc_id").to_numpy()[row], rows.column("start").to_numpy()[row].astype(np.int64) + within
+    digit, doc, at = (rows.column(c).to_numpy() for c in ("digit", "doc_id", "at"))
+    at = at.astype(np.int64)
+    left, sizes = np.minimum(at, REACH), np.fromiter(map(len, around), np.int64, len(around))
+    begins = np.arange(len(at)) * (REACH + WINDOW) + REACH - left
+    data = np.zeros((len(at), REACH + WINDOW), np.uint8)
+    data.ravel()[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = np.frombuffer(b"".join(around), np.uint8)
+    # From here on, the earlier of two places in a group comes first.
+    first = np.lexsort((at, doc, digit))
+    data, digit, doc, at, left, right = data[first], digit[first], doc[first], at[first], left[first], (sizes - left)[first]
+    sides = [(data[:, REACH:], right), (data[:, REACH - 1 :: -1], left)]
+    orders = [_ordered(np.ascontiguousarray(side), digit) for side, _ in sides]
+    heads = np.concatenate(([True], digit[1:] != digit[:-1]))
+    found = []
+    for before in range(REACH + 1):
+        key = np.zeros(len(at), np.int64)
+        fits = np.ones(len(at), bool)
+        for (order, shared), (_, length), depth in zip(orders, sides, (WINDOW - before, before)):
+            alike = np.empty(len(at), np.int64)
+            alike[order] = np.cumsum((shared < depth) | heads)
+            key = key * (len(at) + 1) + alike
+            fits &= length >= depth
+        places = np.flatnonzero(fits)
+        _, earliest, of = np.unique(key[places], return_index=True, return_inverse=True)
+        first = places[earliest[of]]
+        # Rows that share an id and a text hold one and the same place.
+        later = places[(doc[places] != doc[first]) | (at[places] != at[first])]
+        found.append((doc[later], at[later] - before))
+    return tuple(np.concatenate(c) for c in zip(*found))
 
 
 def _runs(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
@@ -118,24 +163,23 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
 
 
 def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the windows of whole landmark groups; all but the earliest of equal ones are repeats."""
-    for rows in _whole_groups(batches, BATCH // (WINDOW - DIGIT + 1)):
-        hashes, _, doc, start = _windows(rows)
-        order = np.lexsort((start, doc, hashes))
-        hashes, doc, start = hashes[order], doc[order], start[order]
-        head = np.ones(len(hashes), bool)
-        head[1:] = hashes[1:] != hashes[:-1]
-        earliest = np.flatnonzero(head)[np.cumsum(head) - 1]
-        later = (doc != doc[earliest]) | (start != start[earliest])
-        yield _runs(doc[later], start[later])
+    """Ranges of repeats within whole landmark groups."""
+    for rows in _whole_groups(batches, BATCH):
+        yield _runs(*_later_windows(rows))
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(window, doc_id, start) for groups too large for one task."""
+    """(window, doc_id, start) for groups too large for one task; windows are named by a 128-bit digest."""
     for batch in batches:
-        for k in range(0, batch.num_rows, 5000):
-            hashes, _, doc, start = _windows(batch.slice(k, 5000))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32))], ["window", "doc_id", "start"])
+        for k in range(0, batch.num_rows, 1000):
+            names, docs, starts = [], [], []
+            for row in batch.slice(k, 1000).to_pylist():
+                around, start = row["around"], max(row["at"] - REACH, 0)
+                n = max(0, len(around) - WINDOW + 1)
+                names += [xxhash.xxh128_digest(around[i : i + WINDOW]) for i in range(n)]
+                docs += [row["doc_id"]] * n
+                starts += range(start, start + n)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32())], ["window", "doc_id", "start"])
 
 
 def repeated_ranges(docs: DataFrame, group: int = GROUP) -> DataFrame:
@@ -150,13 +194,13 @@ def repeated_ranges(docs: DataFrame, group: int = GROUP) -> DataFrame:
     again = marks.withColumn("n", F.count("*").over(Window.partitionBy("digit"))).where("n > 1").select("doc_id", "at", "digit", (F.col("n") > group).alias("many"))
     again = again.join(copies, "doc_id", "left").withColumn("doc_id", F.coalesce("first", "doc_id"))
     again = staged(again.groupBy("doc_id").agg(F.collect_set(F.struct("at", "digit", "many")).alias("marks")), "landmarks")
-    around = docs.join(again, "doc_id").select("doc_id", "text", "marks").mapInArrow(_contexts, "digit bigint, many boolean, doc_id bigint, start int, around binary")
+    around = docs.join(again, "doc_id").select("doc_id", "text", "marks").mapInArrow(_contexts, "digit bigint, many boolean, doc_id bigint, at int, around binary")
     has_large = not again.where(F.exists("marks", lambda m: m["many"])).isEmpty()
     if has_large:
         around = staged(around, "contexts")
     found = around.where("NOT many").repartition("digit").sortWithinPartitions("digit").mapInArrow(_order, "doc_id bigint, start int, end int")
     if has_large:
-        windows = around.where("many").mapInArrow(_spread, "window bigint, doc_id bigint, start int")
+        windows = around.where("many").mapInArrow(_spread, "window binary, doc_id bigint, start int")
         place = F.struct("doc_id", "start")
         firsts = windows.groupBy("window").agg(F.min(place).alias("first"))
         later = windows.join(firsts, "window").where(place != F.col("first"))
