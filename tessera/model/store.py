@@ -1,6 +1,9 @@
 """The model table: parameters, Adam moments, step count and network spec.
 
-A model is saved under one folder as two Parquet tables:
+Each save is a new version, a folder of its own under the model's path, and counts
+only once its marker is there, which is written last.  A save that was cut off half
+way is never read, and the version before it stays whole.  A version holds two
+Parquet tables:
 
 * ``params``: one row per chunk of a tensor - name, layer, kind (``weights`` or
   ``biases``), slot (``value``, ``adam_m``, ``adam_v``), shape, wd, chunk,
@@ -14,15 +17,20 @@ not by the data) and travel to executors as broadcast variables.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tessera.model.network import WEIGHTED, NetworkSpec
+from tessera.session import hadoop_path, names_in, path_exists, publish_text
 
 CHUNK = 1 << 18
+MARKER = "_COMPLETE"
+#: Versions of each path that this process has written and not deleted again.
+_WRITTEN: dict[str, list[str]] = {}
 
 PARAMS_SCHEMA = T.StructType(
     [
@@ -93,31 +101,62 @@ def _params_table(state: ModelState):
     return pa.Table.from_arrays(arrays, names=[f.name for f in PARAMS_SCHEMA.fields])
 
 
-def save_model(spark: SparkSession, state: ModelState, path: str) -> str:
-    """Write ``state`` under ``path`` (``params`` and ``meta`` tables).
+def saved_version(spark: SparkSession, path: str) -> str:
+    """Folder of the last complete save under ``path``."""
+    for name in reversed([n for n in names_in(spark, path) if n.startswith("v")]):
+        if path_exists(spark, f"{path}/{name}/{MARKER}"):
+            return f"{path}/{name}"
+    raise FileNotFoundError(f"no complete model under {path}")
 
-    The parameters go from the driver as one Arrow table; they are bounded by
-    the network's size, not by the data.
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a complete save."""
+    try:
+        return bool(saved_version(spark, path))
+    except FileNotFoundError:
+        return False
+
+
+def save_params(spark: SparkSession, params: DataFrame, spec: NetworkSpec, path: str, step: int = 0, seed: int = 0, keep: int = 2) -> str:
+    """Write a table of ``PARAMS_SCHEMA`` as a new version under ``path``; returns ``path``.
+
+    Of the versions that this process wrote to ``path``, the last ``keep`` stay; those
+    of others are left alone.
     """
+    last = max((int(n[1:9]) for n in names_in(spark, path) if n.startswith("v")), default=0)
+    version = f"{path}/v{last + 1:08d}-{uuid.uuid4().hex[:8]}"
     # Trained weights do not compress, so pages are written plain.
     (
-        spark.createDataFrame(_params_table(state), PARAMS_SCHEMA)
-        .write.mode("overwrite")
-        .partitionBy("slot")
+        params.write.partitionBy("slot")
         .option("compression", "none")
         .option("parquet.enable.dictionary", "false")
-        .parquet(f"{path}/params")
-    )
-    meta = [(int(state.step), int(state.spec.classes), int(state.seed), json.dumps(state.spec.to_dict()))]
-    spark.createDataFrame(meta, "step long, classes int, seed long, spec string").write.mode("overwrite").parquet(
-        f"{path}/meta"
+        .parquet(f"{version}/params")
     )
+    meta = [(int(step), int(spec.classes), int(seed), json.dumps(spec.to_dict()))]
+    spark.createDataFrame(meta, "step long, classes int, seed long, spec string").write.parquet(f"{version}/meta")
+    publish_text(spark, f"{version}/{MARKER}", str(step))
+    own = _WRITTEN.setdefault(path, [])
+    own.append(version)
+    while len(own) > keep:
+        fs, old = hadoop_path(spark, own.pop(0))
+        fs.delete(old, True)
     return path
 
 
+def save_model(spark: SparkSession, state: ModelState, path: str, keep: int = 2) -> str:
+    """Write ``state`` as a new version under ``path``; returns ``path``.
+
+    The parameters go from the driver as one Arrow table; they are bounded by
+    the network's size, not by the data.
+    """
+    params = spark.createDataFrame(_params_table(state), PARAMS_SCHEMA)
+    return save_params(spark, params, state.spec, path, state.step, state.seed, keep)
+
+
 def load_model(spark: SparkSession, path: str, weights_only: bool = False) -> ModelState:
     """Read a model saved by ``save_model``; ``weights_only`` leaves out the optimizer's
     moments, which are two thirds of a trained model and of no use for scoring."""
+    path = saved_version(spark, path)
     meta = spark.read.parquet(f"{path}/meta").first()
     spec = NetworkSpec.from_dict(json.loads(meta["spec"]))
     params = spark.read.parquet(f"{path}/params")
@@ -142,7 +181,7 @@ def tensor_summary(spark: SparkSession, path: str):
     from the model table."""
     from pyspark.sql import functions as F
 
-    p = spark.read.parquet(f"{path}/params").where(F.col("slot") == "value")
+    p = spark.read.parquet(f"{saved_version(spark, path)}/params").where(F.col("slot") == "value")
     ex = p.select("layer", "kind", F.explode("values").alias("v"))
     return ex.groupBy("layer", "kind").agg(
         F.count("*").alias("n"), F.sum("v").alias("total"), F.sum(F.col("v") * F.col("v")).alias("sq")

@@ -5,11 +5,9 @@ all in 0-255; its fine label is in 0-99, its coarse label in 0-19, and the coars
 label is the parent of the fine label in the class hierarchy.  The reason for an
 invalid row is the first rule it breaks, in that order.
 
-Rows sharing an id are copies, identical in every column, so ``distinct()`` over
-the selected columns keeps one row per id.  It plans as a hash aggregate that
-combines copies on every task before the shuffle; de-duplicating on the id alone
-would keep ``first()`` of array and string columns, which Spark can only
-aggregate by sorting.
+Rows sharing an id are copies, identical in every column.  Whole images are never
+shuffled to find them (see ``copies``); where only narrow columns are left,
+``distinct()`` over them does the same.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.copies import without_copies
 from tessera.schema import COARSE_CLASSES, FINE_CLASSES, PIXELS
 
 REASONS = (
@@ -89,13 +88,8 @@ def validation_report(image_rows: DataFrame, class_map: DataFrame) -> DataFrame:
 
 
 def valid_rows(image_rows: DataFrame, class_map: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Valid rows, one per id, with the columns of ``image_rows`` (or ``columns``).
-
-    The filter runs before de-duplication, so invalid rows are never shuffled.
-    """
-    cols = columns or image_rows.columns
-    checked = with_reason(image_rows, class_map).where(F.col("valid")).select(*cols)
-    return checked.distinct()
+    """Valid rows, one per id, with the columns of ``image_rows`` (or ``columns``)."""
+    return valid_copies(without_copies(image_rows, "id"), class_map, columns or image_rows.columns)
 
 
 def valid_copies(image_rows: DataFrame, class_map: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -115,9 +109,9 @@ def usable_rows(image_rows: DataFrame, label: str = "fine_label", classes: int =
 
     This is the looser rule of the writers, which do not consult the hierarchy.
     """
-    return usable_copies(image_rows, label, classes, columns).distinct()
+    return usable_copies(without_copies(image_rows, "id"), label, classes, columns)
 
 
 def one_per_id(image_rows: DataFrame) -> DataFrame:
     """Rows sharing an id are copies; keep one of each."""
-    return image_rows.distinct()
+    return without_copies(image_rows, "id")

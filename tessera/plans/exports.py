@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as X
 from tessera.functions import vectors as V
+from tessera.model.labeler import ImageLabeler
 from tessera.operators.ordering import zip_by_position as pair_by_position
 from tessera.schema import COARSE_CLASSES, FINE_CLASSES
 from tessera.session import new_work_dir, table
@@ -384,3 +385,12 @@ def read_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     t = typed_lines(_lines(spark, data_dir))
     return t.where(F.col("reason").isNotNull()).select("path", "line_no", "reason")
+
+
+def name_exported_images(export: DataFrame, labeler: ImageLabeler) -> DataFrame:
+    """root, split, ordinal, prediction, fine_name, coarse_name of every exported image line.
+
+    A line that is not a whole image keeps its row, with the last three null."""
+    lines = with_field_ordinals(export_lines(export).where("field = 'images'"))
+    images = lines.select("root", "split", "ordinal", X.parse_int_items("text").alias("image"))
+    return labeler.transform(images).select("root", "split", "ordinal", "prediction", "fine_name", "coarse_name")

@@ -73,7 +73,7 @@ def write_validated(image_rows: DataFrame, class_map: DataFrame, out_dir: str) -
     """Write valid rows (one per id) and invalid ids with their reason in one pass,
     as ``<out>/rows/table=clean`` and ``<out>/rows/table=quarantine``, each
     partitioned by split; returns the two table folders."""
-    checked = validate.with_reason(image_rows, class_map).distinct()
+    checked = validate.with_reason(validate.one_per_id(image_rows), class_map)
     table_col = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("table", table_col).drop("valid").write.partitionBy("table", "split").parquet(f"{out_dir}/rows")
     return f"{out_dir}/rows/table=clean", f"{out_dir}/rows/table=quarantine"

@@ -18,6 +18,7 @@ from tessera.schema import FINE_CLASSES
 from tessera.session import new_work_dir, ship_package, table, written_once
 from tessera.sinks.tfrecord import write_payloads
 from tessera.sources import tfrecord as R
+from tessera.sources.tfrecord_splits import read_record_files
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +147,7 @@ def write_tfrecords(rows: DataFrame, output: str, parts: int = 4) -> list[str]:
 def read_tfrecord_dirs(spark: SparkSession, dirs: list[str]) -> DataFrame:
     """Decoded examples of TFRecord files under ``dirs``, with the split taken
     from the directory name and ``ordinal`` counting records in file order."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-r-*").load(dirs)
-    dec = R.decode_payloads(R.read_records(files.select("path", "content")))
+    dec = R.decode_payloads(read_record_files(spark, dirs, glob="part-r-*"))
     dec = dec.where(F.col("fault").isNull()).withColumnRenamed("ordinal", "record")
     parts = F.split(F.col("path"), "/")
     dec = dec.withColumn("split", F.element_at(parts, -2))

@@ -78,6 +78,49 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The cluster's file system that holds ``path``, and the path in its terms."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all.
+
+    It is written beside its place and then moved there; a file that is there already stays.
+    """
+    fs, place = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, f"{place.getParent().toString()}/.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(place) or not fs.rename(draft, place):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of files and folders directly under ``path``, sorted; none if it is missing."""
+    fs, place = hadoop_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(place)) if fs.exists(place) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file."""
+    return "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+
+
+def arrow_file_system(path: str):
+    """The Arrow file system of ``path`` and the path within it, for code that runs on executors."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -3,7 +3,9 @@
 Each task writes the ``payload`` column of its partition, framed with CRCs, to a
 temporary file under ``<path>/_temporary/<job>``; the driver's ``commit`` moves
 every task file to ``<path>/part-r-NNNNN-<job>`` and ``abort`` deletes the job's
-files, so a failed write leaves nothing behind.  The job's name keeps appended
+files, so a failed write leaves nothing behind.  Only the driver makes that folder,
+together with a marker that tells tasks the job is alive; a task that is still
+running after ``abort`` finds it gone and takes its own file back.  The job's name keeps appended
 files beside those already there.  Earlier files are never deleted: overwriting
 is refused.  Files are written through ``pyarrow.fs``, so any file system Arrow
 supports works.
@@ -18,19 +20,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from tessera.session import arrow_file_system
 from tessera.sources.tfrecord import frame_many
 
 FORMAT = "tessera_tfrecord"
-
-
-def _fs(path: str):
-    from pyarrow import fs
-
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path)
+ALIVE = "_alive"
 
 
 @dataclass
@@ -45,44 +39,63 @@ class TFRecordWriter(DataSourceArrowWriter):
         self.path = path.rstrip("/")
         self.job = job
 
+    def begin(self) -> TFRecordWriter:
+        """Make the job's temporary folder and its marker."""
+        fs, base = arrow_file_system(self.path)
+        fs.create_dir(f"{base}/_temporary/{self.job}", recursive=True)
+        fs.open_output_stream(f"{base}/_temporary/{self.job}/{ALIVE}").close()
+        return self
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        fs, base = _fs(self.path)
+        fs, base = arrow_file_system(self.path)
         temp_dir = f"{base}/_temporary/{self.job}"
         temp = f"{temp_dir}/part-r-{pid:05d}.attempt-{attempt}"
         n = 0
         out = None
+        done = False
         try:
             for rb in iterator:
                 payloads = [p for p in rb.column("payload").to_pylist()]
                 if not payloads:
                     continue
                 if out is None:
-                    fs.create_dir(temp_dir, recursive=True)
+                    if not self._alive(fs, temp_dir):
+                        raise RuntimeError("the write was aborted")
                     out = fs.open_output_stream(temp)
                 for start in range(0, len(payloads), 256):
                     out.write(frame_many(payloads[start : start + 256]))
                 n += len(payloads)
+            done = True
         finally:
             if out is not None:
                 out.close()
+                done = done and self._alive(fs, temp_dir)
+                if not done and fs.get_file_info(temp).is_file:
+                    fs.delete_file(temp)
         if out is None:
             return WrittenFile(None, None, 0)
+        if not done:
+            raise RuntimeError("the write was aborted")
         return WrittenFile(temp, f"{base}/part-r-{pid:05d}-{self.job}", n)
 
+    @staticmethod
+    def _alive(fs, temp_dir: str) -> bool:
+        return fs.get_file_info(f"{temp_dir}/{ALIVE}").is_file
+
     def commit(self, messages: list[WrittenFile]) -> None:
-        fs, base = _fs(self.path)
+        fs, base = arrow_file_system(self.path)
         for m in messages:
             if m is not None and m.temp:
                 fs.move(m.temp, m.final)
         self._clear(fs, base)
 
     def abort(self, messages: list[WrittenFile]) -> None:
-        fs, base = _fs(self.path)
+        fs, base = arrow_file_system(self.path)
         for m in messages:
             if m is not None and m.final and fs.get_file_info(m.final).type.name != "NotFound":
                 fs.delete_file(m.final)
@@ -109,7 +122,7 @@ class TFRecordDataSource(DataSource):
     def writer(self, schema, overwrite: bool) -> TFRecordWriter:
         if overwrite:
             raise ValueError("this format does not overwrite; append, or choose a new folder")
-        return TFRecordWriter(self.options["path"], uuid.uuid4().hex)
+        return TFRecordWriter(self.options["path"], uuid.uuid4().hex).begin()
 
 
 _REGISTERED: set[int] = set()

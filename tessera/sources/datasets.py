@@ -24,22 +24,20 @@ from tessera.functions import text as X
 from tessera.operators.ordering import ordinals
 from tessera.session import ship_package
 from tessera.sources import tfrecord as R
+from tessera.sources.line_index import index_lines, lines_side_by_side, total_lines
 from tessera.sources.pickle_vectors import read_pickle_vectors
-from tessera.sources.text_exports import read_lines
+from tessera.sources.tfrecord_splits import read_record_files
 
 FORMATS = ("csv", "pickle", "tfr")
 
 
-def _positions(lines: DataFrame) -> DataFrame:
-    o = ordinals(lines.select("path", "line_no"), [], ["path", "line_no"], "id")
-    return lines.join(o, ["path", "line_no"])
+def _same_length(images: int, labels: int) -> None:
+    if images != labels:
+        raise ValueError(f"images and labels differ in length: {images} against {labels}")
 
 
 def _pair(images: DataFrame, labels: DataFrame) -> DataFrame:
-    n_img = images.count()
-    n_lab = labels.count()
-    if n_img != n_lab:
-        raise ValueError(f"images and labels differ in length: {n_img} against {n_lab}")
+    _same_length(images.count(), labels.count())
     return images.join(labels, "id").select("id", "image", "label")
 
 
@@ -49,20 +47,21 @@ def load_dataset(spark: SparkSession, fmt: str, images: str, labels: str | None
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
     ship_package(spark)
     if fmt == "tfr":
-        files = spark.read.format("binaryFile").load(images).select("path", "content")
-        dec = R.decode_payloads(R.read_records(files)).where(F.col("fault").isNull())
+        dec = R.decode_payloads(read_record_files(spark, images)).where(F.col("fault").isNull())
         dec = dec.withColumnRenamed("ordinal", "record")
         o = ordinals(dec.select("path", "record"), [], ["path", "record"], "id")
         return dec.join(o, ["path", "record"]).select("id", "image", "label")
     if labels is None:
         raise ValueError(f"format {fmt!r} needs a labels path")
     if fmt == "csv":
-        img = _positions(read_lines(spark, images)).select("id", X.parse_int_items("text").alias("image"))
-        lab = _positions(read_lines(spark, labels)).select("id", X.parse_number_items("text").alias("label"))
-        bad = img.where(F.col("image").isNull()).count() + lab.where(F.col("label").isNull()).count()
+        sides = {"images": index_lines(spark, images), "labels": index_lines(spark, labels)}
+        _same_length(*map(total_lines, sides.values()))
+        lines = lines_side_by_side(spark, sides)
+        pairs = lines.select("id", X.parse_int_items("images.text").alias("image"), X.parse_number_items("labels.text").alias("label"))
+        bad = pairs.where("image IS NULL OR label IS NULL").count()
         if bad:
             raise ValueError(f"{bad} lines of {images} or {labels} do not parse")
-        return _pair(img, lab)
+        return pairs
     img = read_pickle_vectors(spark, images, T.IntegerType(), "image").withColumnRenamed("ordinal", "id")
     lab = read_pickle_vectors(spark, labels, T.DoubleType(), "label").withColumnRenamed("ordinal", "id")
     return _pair(img, lab)

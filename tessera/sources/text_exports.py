@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.copies import without_copies
 from tessera.operators.ordering import ordinals
 
 
@@ -30,7 +31,7 @@ def with_layout(lines: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Rows with the same path and line number are copies: keep one."""
-    return lines.distinct()
+    return without_copies(lines, "path", "line_no")
 
 
 def export_lines(lines: DataFrame) -> DataFrame:

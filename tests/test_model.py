@@ -4,10 +4,13 @@ from pyspark.sql import functions as F
 
 from tessera.model import inference as I
 from tessera.model import network as N
-from tessera.model import scoring
-from tessera.model.store import ModelState, load_model, save_model, tensor_summary
+from tessera.model import scoring, store
+from tessera.model.fresh import fresh_model, spread_report
+from tessera.model.labeler import ImageLabeler, class_names, load_in_new_session
+from tessera.model.store import MARKER, load_model, save_model, saved_version, tensor_summary
 from tessera.model.training import TrainConfig, Trainer, new_model
 from tessera.operators import validate
+from tessera.plans.exports import name_exported_images
 
 SMALL = N.NetworkSpec(kernel=3, conv1=4, conv2=4, local3=16, local4=8, classes=100)
 
@@ -150,13 +153,13 @@ def test_metrics_and_evaluations_tables(spark, sf0001, tmp_path):
     t = Trainer(spark, SMALL, cfg, str(tmp_path / "m"))
     t.prepare(rows.where(F.col("split") == "train"), "fine_label", rows.where(F.col("split") == "test"))
     log = t.run(new_model(SMALL, 0))
-    metrics = spark.read.parquet(t.metrics_path).collect()
+    metrics = t.metrics().collect()
     widths = SMALL.stage_widths()
     for step, n, _ in log:
         for layer in N.WEIGHTED:
             counts = [r["value"] for r in metrics if r["step"] == step and r["layer"] == layer and r["metric"] == "count"]
             assert len(counts) == 30 and sum(counts) == n * widths[layer]
-    ev = spark.read.parquet(t.evaluations_path).collect()
+    ev = t.evaluations().collect()
     assert {r["step"] for r in ev} == {s for s, _, _ in log}
     for s in {r["step"] for r in ev}:
         part = [r for r in ev if r["step"] == s]
@@ -164,6 +167,89 @@ def test_metrics_and_evaluations_tables(spark, sf0001, tmp_path):
         assert part[0]["accuracy"] == pytest.approx(sum(r["label"] == r["prediction"] for r in part) / len(part))
 
 
+class _Killed(Exception):
+    pass
+
+
+def test_interrupted_runs_go_on_from_their_folder(spark, sf0001, tmp_path, monkeypatch):
+    """One run dies between two saves, then again while it saves; the log and the model equal an unbroken run's."""
+    rows = _rows(spark, sf0001)
+    cfg = TrainConfig(batch_size=8, epochs=50, max_steps=8, eval_every=3, eval_batch_size=4, save_every=3, seed=11)
+
+    def start(name):
+        trainer = Trainer(spark, SMALL, cfg, str(tmp_path / name))
+        trainer.prepare(rows.where("split = 'train'"), "fine_label", rows.where("split = 'test'"))
+        return trainer
+
+    whole = start("whole")
+    whole.run(new_model(SMALL, 11))
+    broken = start("broken")
+    log = Trainer._log_steps
+
+    def die_after_step_4(self, logged):
+        log(self, logged)
+        if logged[-1][0] == 4:
+            raise _Killed
+
+    with monkeypatch.context() as m, pytest.raises(_Killed):
+        m.setattr(Trainer, "_log_steps", die_after_step_4)
+        broken.run(new_model(SMALL, 11))
+    again, state = Trainer.reopen(spark, broken.work)
+    assert state.step == 3
+
+    def die_before_marker(_, path, text, publish=store.publish_text):
+        if path.endswith(MARKER):
+            raise _Killed
+        publish(_, path, text)
+
+    with monkeypatch.context() as m, pytest.raises(_Killed):
+        m.setattr(store, "publish_text", die_before_marker)
+        again.run(state)
+    last, state = Trainer.reopen(spark, broken.work)
+    assert state.step == 3
+    last.run(state)
+    for table, key in (("steps", ["step"]), ("metrics", ["step", "layer", "metric", "bucket"]), ("evaluations", ["step", "id"])):
+        got, want = (getattr(t, table)().orderBy(*key).toPandas() for t in (last, whole))
+        assert got[key].equals(want[key]), table
+        if table == "steps":
+            assert got.loss.tolist() == pytest.approx(want.loss.tolist(), rel=1e-4)
+    a, b = load_model(spark, last.model_path), load_model(spark, whole.model_path)
+    assert a.step == b.step == 8
+    assert all(np.allclose(a.params[k], b.params[k], rtol=1e-4, atol=1e-6) for k in b.params)
+
+
+def test_saves_keep_the_last_versions(spark, tmp_path):
+    path = str(tmp_path / "m")
+    for step in range(4):
+        state = new_model(SMALL, step)
+        state.step = step
+        save_model(spark, state, path)
+    assert load_model(spark, path).step == 3 and saved_version(spark, path).split("/")[-1].startswith("v00000004")
+    assert len(list((tmp_path / "m").glob("v*"))) == 2
+
+
+def test_local_steps_learn_unseen_images(spark, tmp_path):
+    """Made-up images of four classes, told apart by colour: accuracy on new ones beats the largest class."""
+    rng = np.random.default_rng(1)
+    tints = np.array([[220, 40, 40], [40, 220, 40], [40, 40, 220], [200, 200, 40]])
+
+    def images(n, first):
+        labels = rng.choice(4, n, p=[0.4, 0.2, 0.2, 0.2])
+        pixels = np.clip(tints[labels][:, None] + rng.integers(-40, 40, (n, 1024, 3)), 0, 255).reshape(n, -1)
+        return spark.createDataFrame([(first + i, p.tolist(), int(y)) for i, (p, y) in enumerate(zip(pixels, labels))], "id long, image array<int>, label int")
+
+    spec = N.NetworkSpec(kernel=3, conv1=4, conv2=8, local3=32, local4=16, classes=4)
+    cfg = TrainConfig(batch_size=10, epochs=10, max_steps=160, learning_rate=3e-3, workers=2, local_steps=10, metrics=False, save_every=100)
+    trainer = Trainer(spark, spec, cfg, str(tmp_path / "local"))
+    trainer.prepare(images(200, 0), "label")
+    log = trainer.run(new_model(spec, 1))
+    assert [s for s, _, _ in log] == list(range(160)) and all(n == 10 for _, n, _ in log)
+    assert np.mean([loss for *_, loss in log[-20:]]) < 0.7 * np.mean([loss for *_, loss in log[:20]])
+    seen = scoring.score(spark, trainer.model_path, images(100, 1000), ["id", "label"]).collect()
+    majority = max(np.bincount([r.label for r in seen])) / len(seen)
+    assert np.mean([r.label == r.prediction for r in seen]) > majority + 0.1
+
+
 def test_inference_logits_direct(spark, sf0001):
     st = new_model(SMALL, 2)
     bc = I.broadcast_params(spark, st.params)
@@ -185,3 +271,33 @@ def test_estimator_fit_and_transform(spark, sf0001, tmp_path):
     assert len(out) == rows.where(F.col("split") == "test").count()
     assert all(0 <= r["prediction"] < 100 and len(r["logits"]) == 100 for r in out)
     assert load_model(spark, model.modelPath).step == 2
+
+
+def test_fresh_models_do_not_depend_on_the_tasks(spark, tmp_path):
+    spec = N.NetworkSpec(kernel=3, conv1=8, conv2=8, local3=600, local4=30, classes=7)
+    one, many = (load_model(spark, fresh_model(spark, spec, 3, str(tmp_path / name), tasks)) for name, tasks in (("one", 1), ("many", 5)))
+    other = load_model(spark, fresh_model(spark, spec, 4, str(tmp_path / "other")))
+    assert all(np.array_equal(one.params[k], many.params[k]) for k in one.params)
+    assert not np.array_equal(one.params["conv1/weights"], other.params["conv1/weights"])
+    report = {(r.layer, r.kind): r for r in spread_report(spark, str(tmp_path / "one")).collect()}
+    assert {k: tuple(r.shape) for k, r in report.items()} == {tuple(k.split("/")): v.shape for k, v in one.params.items()}
+    for k, layer in enumerate(N.WEIGHTED):
+        assert report[layer, "biases"].mean == pytest.approx(spec.bias_init[k]) and report[layer, "biases"].stddev < 1e-9
+    r, std = report["local3", "weights"], spec.weight_std[2]
+    assert r.n == one.params["local3/weights"].size > 1 << 18
+    assert abs(r["mean"]) < 0.03 * std and r.stddev == pytest.approx(0.8796 * std, rel=0.03) and 1.94 * std < r.max_abs <= 2 * std * (1 + 1e-6)
+
+
+def test_labeler_is_saved_whole(spark, sf001, tmp_path):
+    """Loaded in another session, it names the same images, and leaves odd ones unnamed."""
+    names = class_names(spark.read.parquet(f"{sf001}/class_map.parquet"))
+    labeler = ImageLabeler(save_model(spark, new_model(SMALL, 6), str(tmp_path / "m")), names)
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
+    before = sorted(map(tuple, name_exported_images(lines, labeler).collect()), key=repr)
+    labeler.write().save(str(tmp_path / "unit"))
+    after = sorted(map(tuple, name_exported_images(lines, load_in_new_session(spark, str(tmp_path / "unit"))).collect()), key=repr)
+    assert after == before
+    known = {c[0]: c[1:] for c in names}
+    assert all(known.get(p, (None, None)) == rest for *_, p, a, b in after for rest in [(a, b)])
+    odd = spark.createDataFrame([(1, None), (2, [0] * 3071), (3, [0] * 3071 + [256]), (4, [0] * 3072)], "id long, image array<int>")
+    assert {r.id: r.prediction is None for r in labeler.transform(odd).collect()} == {1: True, 2: True, 3: True, 4: False}
