@@ -2,7 +2,9 @@
 
 Patterns find what is written by the book.  The field, a linear chain over the
 shapes of words, learns from labelled examples how such data looks and where it
-stands, and adds spans that the patterns miss.
+stands, and adds spans that the patterns miss.  It is trained from a small table of
+made-up examples and, so that it knows the ordinary numbers of a corpus, from a
+bounded sample of what stands around them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.personal_data_examples import EXAMPLES
 from tessera.llm.staging import id_and_text
 from tessera.session import table
 
@@ -28,6 +31,9 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]")
+#: What the field looks around: digits, an @, and the ways to write one out.
+_HINT = re.compile(r"[0-9@]|[(\[](?:at|dot)[)\]]|(?<![A-Za-z])dot(?![A-Za-z])")
+_LABELLED = re.compile(r"\{(email|ip|card|phone):([^}]*)\}")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -68,16 +74,16 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str, reach: int = 2) -> list[list[tuple[int, int]]]:
-    """Words within ``reach`` of one with a digit or an ``@``, as runs of (start, end).
+    """Words within ``reach`` of one that hints at personal data, as runs of (start, end).
 
     Other words are never labelled, so a long text costs no more than its numbers.
     """
-    if not _MARKED.search(text):
+    if not _HINT.search(text):
         return []
     words = [m.span() for m in _WORD.finditer(text)]
     near, last = [], -1
     for k, (a, b) in enumerate(words):
-        if _MARKED.search(text, a, b):
+        if _HINT.search(text, a, b):
             low = max(last + 1, k - reach)
             if not near or low > last + 1:
                 near.append([])
@@ -89,6 +95,7 @@ def stretches(text: str, reach: int = 2) -> list[list[tuple[int, int]]]:
 _SHAPES = (
     r"[0-9]", r"@", r"[0-9]{3}", r"[0-9]{4}", r"[0-9]{5}", r"[0-9]{12}", r"^\W*[0-9]+\W*$", r"^\+", r"^\(", r"\)$", r"[0-9]-[0-9]",
     r"[0-9]\.[0-9]", r"[0-9]\.[0-9]+\.[0-9]", r"[A-Za-z]\.[A-Za-z]", r"[A-Za-z][0-9]|[0-9][A-Za-z]", r"^[^0-9@]+$", r"^[A-Z]", r"[=\"':/_]", r"[.,;]$",
+    r"^\W*at\W*$", r"^\W*dot\W*$", r"[(\[](?:at|dot)[)\]]",
 )
 _FEATURES = tuple(map(re.compile, _SHAPES))
 
@@ -217,19 +224,46 @@ def added_spans(field: ChainField, texts: list[str], known: list[list[Span]]) ->
                 a += 1
             while a < b and not text[b - 1].isalnum():
                 b -= 1
-            if a < b and _MARKED.search(text, a, b) and not any(s < b and a < e for _, s, e in base):
+            if a < b and _HINT.search(text, a, b) and not any(s < b and a < e for _, s, e in base):
                 spans.append((kind, a, b))
         out.append(spans)
     return out
 
 
-def labelled_sample(docs: DataFrame, size: int = 1000) -> list[tuple[str, list[Span]]]:
-    """Up to ``size`` texts with digits or ``@``, chosen by a hash of the id, labelled by the patterns."""
-    marked = id_and_text(docs, "doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-    # Ids are ranked first: ranking whole texts would send many more of them to the driver.
-    chosen = marked.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    rows = marked.join(F.broadcast(chosen), "doc_id").collect()
-    return [(r.text, pattern_spans(r.text)) for r in rows]
+def labelled_examples(marked: str = EXAMPLES) -> list[tuple[str, list[Span]]]:
+    """Texts with their spans, from lines that hold them as ``{kind:text}``."""
+    out = []
+    for line in marked.strip().split("\n"):
+        text, spans, done = "", [], 0
+        for m in _LABELLED.finditer(line):
+            text += line[done : m.start()]
+            spans.append((KINDS.index(m[1]), len(text), len(text) + len(m[2])))
+            text, done = text + m[2], m.end()
+        out.append((text + line[done:], spans))
+    return out
+
+
+def labelled_sample(docs: DataFrame, size: int = 1000, words: int = 50) -> list[tuple[str, list[Span]]]:
+    """Up to ``size`` pieces of text around digits and the like, labelled by the patterns, each of ``words`` words at most.
+
+    Pieces are cut out on the executors and chosen by a hash, so no whole text reaches the driver.
+    """
+    docs = id_and_text(docs, "doc_id", "text").select("text").where(F.col("text").rlike(_HINT.pattern))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                cut = [seq[k : k + words] for seq in stretches(text) for k in range(0, len(seq), words)]
+                yield pa.RecordBatch.from_arrays([pa.array([text[c[0][0] : c[-1][1]] for c in cut], pa.string())], ["piece"])
+
+    found = docs.mapInArrow(pieces, "piece string").where(F.length("piece") < 100 * words)
+    chosen = found.select("piece", F.xxhash64("piece").alias("name")).orderBy("name").limit(size).collect()
+    return [(r.piece, pattern_spans(r.piece)) for r in chosen]
+
+
+def learned_field(docs: DataFrame) -> ChainField:
+    """A field that knows the labelled examples and the numbers of ``docs``."""
+    return train_field(10 * labelled_examples() + labelled_sample(docs))
 
 
 def find_personal_data(docs: DataFrame, field: ChainField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -285,6 +319,6 @@ def _written(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind and the spans themselves."""
     docs = table(spark, data_dir, "documents")
-    found = find_personal_data(docs, train_field(labelled_sample(docs)))
+    found = find_personal_data(docs, learned_field(docs))
     return found.select("doc_id", *(F.expr(f"CAST(size(filter(base, s -> s.kind = {k})) AS BIGINT) AS n_{name}") for k, name in enumerate(KINDS)),
                         F.sha2(_written(F.col("base")), 256).alias("base_sha256"), _written(F.concat("base", "added")).alias("spans"))

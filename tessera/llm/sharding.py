@@ -47,17 +47,24 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _cells(df: DataFrame, columns: list[str], bits: int) -> list[Column]:
-    """Expressions that number each column's cells from 0; null is in the first."""
-    numbers = [c for c in columns if df.schema[c].dataType.typeName() in ("byte", "short", "integer", "long", "float", "double")]
+    """Expressions that number each column's cells from 0; null is in the first.
+
+    Texts are cut by their first seven bytes, in byte order, as Parquet's statistics are.
+    """
+    kinds = {c: df.schema[c].dataType.typeName() for c in columns}
+    start = lambda c: F.conv(F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("long")
+    df = df.select(*(start(c).alias(c) if kinds[c] == "string" else F.col(c) for c in columns))
+    numbers = [c for c in columns if kinds[c] in ("byte", "short", "integer", "long", "float", "double", "string")]
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
     cuts = df.agg(*(F.percentile_approx(c, shares, 2000).alias(c) for c in numbers)).first() if numbers else {}
     out = []
     for c in columns:
         if c in numbers:
             edges = sorted(set(cuts[c] or []))
-            value = F.col(c)
+            value = start(c) if kinds[c] == "string" else F.col(c)
             passed = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge < value)) if edges else F.lit(0)
-            out.append(F.when(F.col(c).isNull(), 0).otherwise(passed))
+            # A column of few values still uses the whole width of the curve.
+            out.append(F.when(F.col(c).isNull(), 0).otherwise(passed * ((1 << bits) // (len(edges) + 1))))
         else:
             out.append(F.when(F.col(c).isNull(), 0).otherwise(F.pmod(F.xxhash64(c), F.lit(1 << bits))))
     return out
@@ -66,7 +73,7 @@ def _cells(df: DataFrame, columns: list[str], bits: int) -> list[Column]:
 def write_shards(docs: DataFrame, path: str, by: list[str], n_shards: int, key: str = "doc_id", bits: int = BITS) -> DataFrame:
     """Write ``docs`` with ``shard`` and ``slot`` under ``path``, a folder ``shard=<n>`` for each shard, and return them.
 
-    Numeric columns are cut at their quantiles, others by hash; null joins the
+    Numbers and texts are cut at their quantiles, others by hash; null joins the
     first cell.  Ties on the curve are ordered by hash of the row and then by
     ``key``, so repeated rows stay together.  Shards are runs of the order whose row
     counts differ by one at most; ``slot`` counts from 0 within the shard.  Columns
@@ -75,32 +82,32 @@ def write_shards(docs: DataFrame, path: str, by: list[str], n_shards: int, key:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.drop("shard", "slot")
-    cells = _cells(docs, by, bits)
 
     @F.pandas_udf("long")
     def curve(*columns: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.stack([c.to_numpy() for c in columns], 1), bits))
 
-    marked = docs.withColumn("_curve", curve(*(c.cast("long") for c in cells)))
-    order = ["_curve", "_tie", key]
-    sorted_rows = marked.withColumn("_tie", F.xxhash64(*[c for c in docs.columns if c != key])).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The row travels as one struct, so its columns may have any names.
+    tie = F.xxhash64(*[docs[f"`{c}`"] for c in docs.columns if c != key])
+    marked = docs.select(F.struct("*").alias("row"), curve(*(c.cast("long") for c in _cells(docs, by, bits))).alias("curve"), tie.alias("tie"))
+    order = ["curve", "tie", F.col("row")[key]]
     # The id holds the partition in its upper and the row's place in its lower 33 bits.
-    run = sorted_rows.drop("_tie", "_curve").withColumn("_id", F.monotonically_increasing_id())
-    run = run.withColumns({"_run": F.shiftright("_id", 33), "_row": F.col("_id").bitwiseAND((1 << 33) - 1)}).drop("_id")
+    run = marked.repartitionByRange(*order).sortWithinPartitions(*order).select("row", F.monotonically_increasing_id().alias("id"))
+    run = run.select("row", F.shiftright("id", 33).alias("run"), F.col("id").bitwiseAND((1 << 33) - 1).alias("place"))
     # Ranks need the sizes of all runs, so the sorted rows are written once before they are dealt to shards.
     ordered = f"{new_work_dir(spark, 'curve-order')}/rows"
     run.write.option("compression", "zstd").parquet(ordered)
     rows = spark.read.schema(run.schema).parquet(ordered)
-    runs = rows.groupBy("_run").agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1))
-    sizes = runs.select("_run", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    rank = F.col("_before") + F.col("_row")
+    runs = rows.groupBy("run").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = runs.select("run", F.coalesce(before, F.lit(0)).alias("before"), F.sum("n").over(Window.partitionBy()).alias("total"))
     # Shard s holds the ranks from ceil(s * total / n) on.
-    shard = F.expr(f"(({n_shards} * (_before + _row)) DIV _total)")
-    ranked = rows.join(F.broadcast(sizes), "_run").withColumn("shard", shard.cast("int"))
-    ranked = ranked.withColumn("slot", rank - F.expr(f"(shard * _total + {n_shards - 1}) DIV {n_shards}")).drop("_run", "_row", "_before", "_total")
-    ranked.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
-    return spark.read.schema(ranked.schema).parquet(path)
+    ranked = rows.join(F.broadcast(sizes), "run").withColumn("rank", F.col("before") + F.col("place"))
+    ranked = ranked.withColumn("number", F.expr(f"(({n_shards} * rank) DIV total)").cast("int"))
+    slot = F.expr(f"rank - (number * total + {n_shards - 1}) DIV {n_shards}")
+    dealt = ranked.select("row.*", F.col("number").alias("shard"), slot.alias("slot"))
+    dealt.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return spark.read.schema(dealt.schema).parquet(path)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

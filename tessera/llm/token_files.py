@@ -115,7 +115,9 @@ class PieceEncoder(dict):
     so each piece is encoded once and looked up afterwards.  A key is a piece
     without its leading space; a key that ends in a space stands for itself.
     Marks after a word ("word," or "word...") are encoded apart from it, so a word
-    costs one encoding however it is punctuated.
+    costs one encoding however it is punctuated.  Texts that spell out one of the
+    tokenizer's special tokens are encoded whole, as are all texts if the tokenizer
+    does not cut at white space.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -123,7 +125,10 @@ class PieceEncoder(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        cutter = self._tokenizer.pre_tokenizer
+        cuts = self._tokenizer.normalizer is None and cutter is not None and [p for p, _ in cutter.pre_tokenize_str("one two")] == ["one", "\u0120two"]
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join(special or ["(?!)"]) if cuts else "")
         names = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(names.values()) + 1, bool)
         self._opens[[k for name, k in names.items() if name[0] == "\u0120"]] = True  # how byte-level vocabularies write a space
@@ -138,6 +143,14 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
+        by_piece = self._encode_pieces([t for t in texts if not self._whole.search(t)])
+        for text in texts:
+            if self._whole.search(text):
+                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield next(by_piece)
+
+    def _encode_pieces(self, texts: list[str]) -> Iterator[bytes]:
         keys = [self._keys(t) for t in texts]
         new = set(filterfalse(self.__contains__, set().union(*keys)))
         if len(self) + len(new) > CACHED_PIECES:

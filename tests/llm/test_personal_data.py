@@ -37,7 +37,7 @@ def test_patterns_on_documents(some_docs):
 
 @pytest.fixture(scope="module")
 def field(spark, sf001):
-    return P.train_field(P.labelled_sample(spark.read.parquet(f"{sf001}/documents.parquet")))
+    return P.learned_field(spark.read.parquet(f"{sf001}/documents.parquet"))
 
 
 def test_field_finds_held_out_data(spark, sf001, field):
@@ -58,6 +58,17 @@ def test_field_adds_what_patterns_miss(field):
     assert [s[0] for s in P.added_spans(field, [text, "no data in 3 words"], [[], []])[0]] != []
 
 
+def test_field_learns_the_labelled_table():
+    """Trained on every other example, it finds most of the rest, which the patterns miss."""
+    known = P.labelled_examples()
+    assert known[0] == ("Write to jane dot doe at example dot org before Friday.", [(0, 9, 40)])
+    field, rest = P.train_field(10 * known[::2]), known[1::2]
+    found = P.added_spans(field, [t for t, _ in rest], [[] for _ in rest])
+    hit = [any(a < f[2] and f[1] < b for f in got) for (_, spans), got in zip(rest, found) for _, a, b in spans]
+    assert sum(hit) > 0.7 * len(hit)
+    assert sum(bool(got) for (_, spans), got in zip(rest, found) if not spans) <= 2
+
+
 def test_search_equals_exhaustive_search():
     import itertools
 

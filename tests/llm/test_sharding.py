@@ -47,3 +47,22 @@ def test_each_file_belongs_to_one_shard(spark, sf001):
     assert set(slots) == {f"shard={k}" for k in range(5)}
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(map(len, slots.values())) == docs.count()
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["doc_id", "row", "curve", "tie", "run", "_row", "place", "rank", "number", "total", "n", "a.b"]
+    rows = [tuple(range(k, k + len(names))) for k in range(50)]
+    shards = H.write_shards(spark.createDataFrame(rows, names), f"{new_work_dir(spark, 'shard-test')}/t", ["row", "n"], 4)
+    assert shards.columns == [*names, "slot", "shard"] or shards.columns == [*names, "shard", "slot"]
+    assert sorted(tuple(r[c] for c in names) for r in shards.collect()) == rows
+
+
+def test_a_filter_on_text_skips_shards(spark, sf001):
+    path = f"{new_work_dir(spark, 'shard-test')}/t"
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    H.write_shards(docs, path, ["lang", "n_chars"], 24)
+    spans = []
+    for file in ds.dataset(path.removeprefix("file:")).files:
+        langs = [x for x in ds.dataset(file).to_table(columns=["lang"])["lang"].to_pylist() if x]
+        spans.append((min(langs, default="~"), max(langs, default="")))
+    assert sum(low <= "es" <= high for low, high in spans) < 0.6 * len(spans)

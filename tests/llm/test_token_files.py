@@ -15,13 +15,12 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_files_hold_every_document_in_order(spark, some_docs, odd_docs):
     # Made-up spacing and control characters next to white space.
-    more = spark.createDataFrame([(500, "a  b\n\n c \x1c\nd  e"), (501, " lead"), (501, "!\x1f x  y"), (502, "<|endoftext|> x"), (503, "it's, it'S' x'. don't've... a_, É!? 'tis' 5%, \n(so)- w,x;\nend.'s"), (None, "no id")], "doc_id long, text string")
+    more = spark.createDataFrame([(500, "a  b\n\n c \x1c\nd  e"), (501, " lead"), (501, "!\x1f x  y"), (502, "hello <|endoftext|> x<|endoftext|>"), (503, "it's, it'S' x'. don't've... a_, É!? 'tis' 5%, \n(so)- w,x;\nend.'s"), (None, "no id")], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").unionByName(more).unionByName(some_docs.selectExpr("doc_id + 1000 AS doc_id", "text"))
     folder = new_work_dir(spark, "token-test")
     files = T.write_token_files(docs, folder, TOKENIZER, end_id=2)
     got = sorted(T.read_token_files(files, folder).collect(), key=lambda r: r.start)
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.text is not None, (r.text or "").encode()))
     start = 0
     assert len(got) == len(rows)
