@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and ``n_chars`` counted anew."""
     ship_package(spark)
-    field = personal_data.train_field(personal_data.labelled_sample(docs))
+    field = personal_data.learned_field(docs)
     clean = docs.withColumn("text", personal_data.redact(F.col("text"), field))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
