@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as X
 from tessera.functions import vectors as V
 from tessera.model.labeler import ImageLabeler
+from tessera.operators.ordering import ordinals
 from tessera.operators.ordering import zip_by_position as pair_by_position
 from tessera.schema import COARSE_CLASSES, FINE_CLASSES
 from tessera.session import new_work_dir, table
@@ -75,6 +76,31 @@ def verify_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_counts(_lines(spark, data_dir))
 
 
+EXPORT_VERIFY_REPORT_SQL = (
+    "WITH "
+    + LINES_SQL
+    + """,
+w AS (SELECT o.*, x.label_field FROM o, (VALUES ('coarseLabels'), ('fineLabels')) x(label_field) WHERE field = 'images')
+SELECT w.root, w.split, w.label_field AS field, w.ordinal, w.path, w.line_no
+FROM w LEFT JOIN o l ON l.root = w.root AND l.split = w.split AND l.field = w.label_field AND l.ordinal = w.ordinal
+WHERE l.path IS NULL
+"""
+)
+
+
+def export_verify_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported image line without a coarse or fine label line at its position.
+
+    Positions have no gaps, so a label is missing exactly where the image's position
+    is not below the number of label lines; no label line has to be looked up."""
+    lines = _lines(spark, data_dir).select("root", "split", "field", "path", "line_no")
+    labels = lines.groupBy("root", "split", "field").agg(F.count("*").alias("labels"))
+    images = ordinals(lines.where("field = 'images'"), ["root", "split"], ["path", "line_no"])
+    wanted = images.withColumn("field", F.explode(F.array(*map(F.lit, LABEL_WIDTH))))
+    found = wanted.join(labels, ["root", "split", "field"], "left")
+    return found.where(F.col("ordinal") >= F.coalesce("labels", F.lit(0))).select("root", "split", "field", "ordinal", "path", "line_no")
+
+
 ZIP_BY_POSITION_SQL = (
     "WITH "
     + LINES_SQL

@@ -345,3 +345,30 @@ def worker_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     span = (F.unix_micros("last_at") - F.unix_micros("first_at")) / F.lit(1e6)
     return s.select("run_id", "worker", "scored", "first_at", "last_at", F.when(span > 0, F.col("scored") / span).alias("per_second"))
+
+
+BEST_CHECKPOINT_SQL = (
+    "WITH "
+    + PARSED_SQL
+    + """,
+e AS (SELECT run_id, step, count(*) AS n, sum((label = prediction)::BIGINT) / count(*) AS a FROM parsed
+      WHERE scored_at IS NOT NULL AND label IS NOT NULL AND prediction IS NOT NULL AND step IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY a DESC, step) AS best,
+             row_number() OVER (PARTITION BY run_id ORDER BY step DESC) AS last FROM e)
+SELECT b.run_id, r.model, b.step AS best_step, b.a AS best_accuracy, b.n AS best_rows, l.step AS last_step, l.a AS last_accuracy
+FROM b JOIN b l ON l.run_id = b.run_id AND l.last = 1 LEFT JOIN (SELECT DISTINCT * FROM runs) r ON r.run_id = b.run_id
+WHERE b.best = 1
+"""
+)
+
+
+def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training run, the evaluated step with the best accuracy (the earliest on a tie) and the last one."""
+    steps = _scores(spark, data_dir).where("step IS NOT NULL").groupBy("run_id", "step").agg(
+        F.count("*").alias("rows"), F.avg(_hit().cast("double")).alias("accuracy"))
+    best = steps.groupBy("run_id").agg(
+        F.max(F.struct("accuracy", (-F.col("step")).alias("back"), "rows")).alias("best"), F.max(F.struct("step", "accuracy")).alias("last"))
+    models = table(spark, data_dir, "runs").select("run_id", "model").distinct()
+    return best.join(models, "run_id", "left").select(
+        "run_id", "model", (-F.col("best.back")).alias("best_step"), F.col("best.accuracy").alias("best_accuracy"), F.col("best.rows").alias("best_rows"),
+        F.col("last.step").alias("last_step"), F.col("last.accuracy").alias("last_accuracy"))

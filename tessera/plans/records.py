@@ -4,21 +4,22 @@ decoding, encoding and writing them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import validate
 from tessera.operators.ordering import ordinals
 from tessera.schema import FINE_CLASSES
-from tessera.session import new_work_dir, ship_package, table, written_once
+from tessera.session import arrow_file_system, hadoop_path, new_work_dir, ship_package, table, written_once
 from tessera.sinks.tfrecord import write_payloads
 from tessera.sources import tfrecord as R
-from tessera.sources.tfrecord_splits import read_record_files
+from tessera.sources.tfrecord_splits import SPLIT_BYTES, read_record_files
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +78,9 @@ def load_examples(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     empty file is good and gives nothing.  Examples are path, ordinal, image,
     label; a missing feature gives an empty list.
     """
-    audit = R.audit_files(files)
-    bad_cond = (F.col("tail_bytes") > 0) | (F.col("bad_payload") > 0)
-    good_paths = audit.where(~bad_cond).select("path")
-    quarantine = audit.where(bad_cond).select("path", F.col("first_fault").alias("fault"))
-    good_files = files.join(good_paths, "path", "left_semi")
-    dec = R.decode_payloads(R.read_records(good_files))
-    examples = dec.where(F.col("fault").isNull()).select("path", "ordinal", "image", "label")
-    bad_payloads = dec.where(F.col("fault").isNotNull()).select(
-        "path", F.concat(F.col("fault"), F.lit("@"), F.col("ordinal").cast("string")).alias("fault")
-    )
-    return examples, quarantine.unionByName(bad_payloads)
+    decoded = R.decode_good_files(files)
+    place = F.when(F.col("ordinal").isNull(), F.col("fault")).otherwise(F.concat_ws("@", "fault", "ordinal"))
+    return decoded.where("fault IS NULL").select("path", "ordinal", "image", "label"), decoded.where("fault IS NOT NULL").select("path", place.alias("fault"))
 
 
 def load_tfrecord_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +168,65 @@ def export_tfrecords(spark: SparkSession, data_dir: str, output: str | None = No
     rows = written_once(validate.usable_rows(table(spark, data_dir, "image_rows"), columns=["id", "split", "image", "fine_label"]), "usable-rows")
     dirs = write_tfrecords(rows, out, parts)
     return read_tfrecord_dirs(spark, dirs)
+
+
+# --- repair ---------------------------------------------------------------------------
+
+
+def _write_clean(folder: str):
+    """One file per input file; a task appends record by record and moves the file into place when it is whole."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = arrow_file_system(folder)
+        name, out, draft = None, None, ""
+
+        def finish() -> None:
+            if out is not None:
+                out.close()
+                fs.move(draft, f"{base}/{name}")
+
+        for rb in batches:
+            names, payloads = rb.column("name").to_pylist(), rb.column("payload").to_pylist()
+            for start, end in runs_of(names):
+                if names[start] != name:
+                    finish()
+                    name = names[start]
+                    draft = f"{base}/.{uuid.uuid4().hex}"
+                    out = fs.open_output_stream(draft)
+                out.write(R.frame_many(payloads[start:end]))
+            yield pa.RecordBatch.from_pydict({"name": sorted(set(names))})
+        finish()
+
+    return run
+
+
+def runs_of(values: list) -> list[tuple[int, int]]:
+    """Start and end of each run of equal neighbours, of 256 at most."""
+    edges = [k for k in range(len(values)) if k == 0 or values[k] != values[k - 1]]
+    return [(a, min(a + 256, end)) for start, end in zip(edges, [*edges[1:], len(values)]) for a in range(start, end, 256)]
+
+
+def repair_files(spark: SparkSession, damaged: str, output: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Write every whole record of the files under ``damaged`` to clean files under ``output``.
+
+    Returns path (of the damaged file), ordinal (in the clean one), offset (in the
+    damaged one) and payload.  Clean files keep the names of their originals; a file
+    without any whole record has none.  ``<output>/_lost`` lists the byte ranges that
+    hold no whole record.  Large files are searched by many tasks and written by one.
+    """
+    ship_package(spark)
+    found = written_once(read_record_files(spark, damaged, split_bytes, mend=True), "whole-records")
+    name = F.element_at(F.split("path", "/"), -1)
+    rows = found.select(name.alias("name"), "ordinal", "payload").repartition("name").sortWithinPartitions("name", "ordinal")
+    hadoop_path(spark, output)[0].mkdirs(hadoop_path(spark, output)[1])
+    rows.select("name", "payload").mapInArrow(_write_clean(output), "name string").write.format("noop").mode("overwrite").save()
+    sizes = spark.read.format("binaryFile").load(damaged).select("path", F.col("length").alias("start"))
+    ends = found.select("path", F.col("offset").alias("start"), (F.col("offset") + 16 + F.length("payload")).alias("next")).unionByName(sizes.withColumn("next", F.col("start")))
+    # Ranges are narrow, one row per record, and a window over one file may spill.
+    before = F.coalesce(F.lag("next").over(Window.partitionBy("path").orderBy("start", "next")), F.lit(0))
+    lost = ends.select("path", before.alias("first_byte"), F.col("start").alias("end")).where("end > first_byte")
+    lost.write.parquet(f"{output}/_lost")
+    clean = read_record_files(spark, output, split_bytes).select(name.alias("name"), "ordinal", "payload")
+    places = found.select("path", name.alias("name"), "ordinal", "offset")
+    return clean.join(places, ["name", "ordinal"]).select("path", "ordinal", "offset", "payload")
+

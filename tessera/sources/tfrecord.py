@@ -270,6 +270,11 @@ def _scan_file(path: str, content: bytes):
     return records, consumed, fault, valid
 
 
+def _first_fault(fault: str | None, valid: list[bool]) -> str | None:
+    """A bad payload stands before the place where reading stopped."""
+    return fault if all(valid) else f"payload_crc@{valid.index(False)}"
+
+
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, content in _files(batches):
         records, _consumed, _fault, valid = _scan_file(path, content)
@@ -290,12 +295,7 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _audit_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, content in _files(batches):
         records, consumed, fault, valid = _scan_file(path, content)
-        bad = sum(1 for v in valid if not v)
-        first = fault
-        if bad:
-            first_bad = valid.index(False)
-            if fault is None or first_bad < len(records):
-                first = f"payload_crc@{first_bad}"
+        bad, first = valid.count(False), _first_fault(fault, valid)
         yield pa.RecordBatch.from_pydict(
             {
                 "path": [path], "bytes": [len(content)], "records": [len(records)], "bad_payload": [bad],
@@ -365,3 +365,22 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     """path, ordinal, keys, image, label, fault for each payload; ``fault`` is set
     (and the lists null) when the payload does not parse as an ``Example``."""
     return records.select("path", "ordinal", "payload").mapInArrow(_decode, DECODED_SCHEMA)
+
+
+def _decode_good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, content in _files(batches):
+        records, _consumed, fault, valid = _scan_file(path, content)
+        fault = _first_fault(fault, valid)
+        if fault:
+            yield pa.RecordBatch.from_pydict({"path": [path], "ordinal": [None], "keys": [None], "image": [None], "label": [None], "fault": [fault]}, schema=_DEC_ARROW)
+            continue
+        for start in range(0, len(records), 512):
+            payloads = [payload for _, payload, _ in records[start : start + 512]]
+            n = len(payloads)
+            yield from _decode([pa.RecordBatch.from_pydict({"path": [path] * n, "ordinal": list(range(start, start + n)), "payload": payloads})])
+
+
+def decode_good_files(files: DataFrame) -> DataFrame:
+    """As ``decode_payloads``, for files whose every checksum matches; one of the
+    others gives a single row, without ordinal, that names its first fault."""
+    return files.select("path", "content").mapInArrow(_decode_good, DECODED_SCHEMA)

@@ -8,6 +8,9 @@ Walks are therefore matched up: each must begin where the one before it ended, a
 those that do not are walked again from the right place.  The result is that of one
 walk from the start of the file, whatever the size of a range.
 
+Damaged files can also be mended: with ``mend``, whatever is not a whole record is
+stepped over byte by byte, and whole records behind it are found again.
+
 The index of ranges has one row per range, like the file listing of any Spark
 source, and is kept on the driver.
 """
@@ -78,18 +81,38 @@ def walk(file: RangeReader, at: int, stop: int) -> Iterator[tuple[int, int | Non
     yield at, None, None
 
 
+def salvage(file: RangeReader, at: int, stop: int) -> Iterator[tuple[int, int | None, str | None]]:
+    """As ``walk``, for whole records only: where none starts, the search goes on one byte later."""
+    while at < stop:
+        data = file.read(at, min(WINDOW, stop - at) + HEAD - 1)
+        skipped = len(data) - HEAD + 1
+        for place in fitting_heads(data).tolist():
+            (length,) = struct.unpack_from("<Q", data, place)
+            if at + place + FRAME + length <= file.size:
+                body = file.read(at + place + HEAD, length + 4)
+                if mask(int(crc32c_many([body[:-4]])[0])) == struct.unpack("<I", body[-4:])[0]:
+                    yield at + place, length, None
+                    skipped = place + FRAME + length
+                    break
+        if skipped <= 0:
+            break
+        at += skipped
+    yield max(at, stop), None, None
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             with RangeReader(row["path"]) as file:
                 begin = row["begin"]
                 if begin is None:
-                    begin = 0 if row["start"] == 0 else first_record(file, row["start"], row["stop"])
+                    begin = row["start"] if row["mend"] or row["start"] == 0 else first_record(file, row["start"], row["stop"])
                 records, end, fault = 0, None, None
                 if begin is not None:
-                    for end, length, fault in walk(file, begin, row["stop"]):
+                    for end, length, fault in (salvage if row["mend"] else walk)(file, begin, row["stop"]):
                         records += length is not None
             found = row | {"begin": begin, "end": end, "records": records, "fault": fault}
+            del found["mend"]
             yield pa.RecordBatch.from_pylist([found], _INDEX_ARROW)
 
 
@@ -97,14 +120,14 @@ _INDEX_ARROW = pa.schema([(n, pa.int64()) for n in ("start", "stop", "size", "be
 _INDEX = "path string, start long, stop long, size long, begin long, end long, records long, fault string"
 
 
-def _spread(spark: SparkSession, rows: list[dict]) -> DataFrame:
+def _spread(spark: SparkSession, rows: list[dict], mend: bool) -> DataFrame:
     """One small task per range."""
-    ranges = spark.createDataFrame([(i, r["path"], r["start"], r["stop"], r["size"], r.get("begin"), r.get("first", 0)) for i, r in enumerate(rows)],
-                                   "n long, path string, start long, stop long, size long, begin long, first long")
+    ranges = spark.createDataFrame([(i, r["path"], r["start"], r["stop"], r["size"], r.get("begin"), r.get("first", 0), mend) for i, r in enumerate(rows)],
+                                   "n long, path string, start long, stop long, size long, begin long, first long, mend boolean")
     return ranges.repartitionByRange(len(rows), "n").drop("n")
 
 
-def index_files(spark: SparkSession, paths: str | list[str], split_bytes: int = SPLIT_BYTES, glob: str = "*") -> list[dict]:
+def index_files(spark: SparkSession, paths: str | list[str], split_bytes: int = SPLIT_BYTES, glob: str = "*", mend: bool = False) -> list[dict]:
     """Ranges of all files with the place of their first record, in path order.
 
     Each has path, start, stop, begin, end, records, ``first`` (ordinal of its first
@@ -115,7 +138,7 @@ def index_files(spark: SparkSession, paths: str | list[str], split_bytes: int =
     ranges = byte_ranges(spark, paths, split_bytes, glob)
     found, todo = {}, ranges
     while todo:
-        for row in _spread(spark, todo).drop("first").mapInArrow(_index, _INDEX).collect():
+        for row in _spread(spark, todo, mend).drop("first").mapInArrow(_index, _INDEX).collect():
             found[row.path, row.start] = row.asDict()
         todo, expected, ordinal = [], 0, 0
         for r in ranges:
@@ -141,7 +164,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             with RangeReader(row["path"]) as file:
                 held, size, ordinal = [], 0, row["first"]
-                for at, length, _ in walk(file, row["begin"], row["stop"]):
+                for at, length, _ in (salvage if row["mend"] else walk)(file, row["begin"], row["stop"]):
                     if length is not None:
                         held.append((at, file.read(at + HEAD, length + 4)))
                         size += length
@@ -157,13 +180,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         held, size = [], 0
 
 
-def read_record_files(spark: SparkSession, paths: str | list[str], split_bytes: int = SPLIT_BYTES, glob: str = "*", index: list[dict] | None = None) -> DataFrame:
+def read_record_files(spark: SparkSession, paths: str | list[str], split_bytes: int = SPLIT_BYTES, glob: str = "*", index: list[dict] | None = None, mend: bool = False) -> DataFrame:
     """path, ordinal, offset, payload, valid of every complete record below ``paths``.
 
     The rows equal those of ``tfrecord.read_records``.  ``index`` saves a second
-    search where ``index_files`` has been called before.
+    search where ``index_files`` has been called before.  With ``mend``, all whole
+    records are read, also those behind a damaged one.
     """
-    ranges = [r for r in index or index_files(spark, paths, split_bytes, glob) if r["records"]]
+    ranges = [r for r in index or index_files(spark, paths, split_bytes, glob, mend) if r["records"]]
     if not ranges:
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return _spread(spark, ranges).mapInArrow(_read, RECORD_SCHEMA)
+    return _spread(spark, ranges, mend).mapInArrow(_read, RECORD_SCHEMA)

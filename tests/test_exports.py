@@ -13,6 +13,7 @@ CASES = [
     (E.cast_labels, E.CAST_LABELS_SQL),
     (E.read_vector_csv, E.READ_VECTOR_CSV_SQL),
     (E.read_typed_csv, E.READ_TYPED_CSV_SQL),
+    (E.export_verify_report, E.EXPORT_VERIFY_REPORT_SQL),
 ]
 
 

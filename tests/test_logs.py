@@ -19,6 +19,7 @@ CASES = [
     (L.format_predictions, L.FORMAT_PREDICTIONS_SQL),
     (L.set_aside_lines, L.SET_ASIDE_LINES_SQL),
     (L.worker_throughput, L.WORKER_THROUGHPUT_SQL),
+    (L.best_checkpoint, L.BEST_CHECKPOINT_SQL),
 ]
 
 

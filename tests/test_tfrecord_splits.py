@@ -1,7 +1,9 @@
+import pathlib
 import random
 
 import pytest
 
+from tessera.plans.records import repair_files
 from tessera.sources import tfrecord as TF
 from tessera.sources import tfrecord_splits as S
 
@@ -45,3 +47,33 @@ def test_splits_meet(spark, folder):
 def test_no_files(spark, tmp_path):
     (tmp_path / "part-r-0").write_bytes(b"")
     assert S.read_record_files(spark, str(tmp_path)).count() == 0
+
+
+def whole_records(content):
+    """Every whole record, by trying each byte in turn."""
+    at, out = 0, []
+    while at < len(content):
+        n = int.from_bytes(content[at : at + 8], "little")
+        end = at + 16 + n
+        if end <= len(content) and TF.frame(content[at + 12 : end - 4]) == content[at:end]:
+            out.append((len(out), at, content[at + 12 : end - 4]))
+            at = end
+        else:
+            at += 1
+    return out
+
+
+@pytest.mark.parametrize("size", [700, 1 << 20])
+def test_repair_keeps_every_whole_record(spark, folder, size, tmp_path):
+    got, out = {}, str(tmp_path / "clean")
+    for r in repair_files(spark, folder, out, size).collect():
+        got.setdefault(r.path.split("/")[-1], []).append((r.ordinal, r.offset, bytes(r.payload)))
+    contents = {f.name: f.read_bytes() for f in pathlib.Path(folder).iterdir()}
+    want = {name: whole_records(c) for name, c in contents.items()}
+    assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in want.items() if v}
+    for name, rows in want.items():
+        if rows:
+            assert (tmp_path / "clean" / name).read_bytes() == TF.frame_many([payload for *_, payload in rows])
+    lost = sum(r.end - r.first_byte for r in spark.read.parquet(f"{out}/_lost").collect())
+    assert lost == sum(len(c) - sum(16 + len(p) for *_, p in want[name]) for name, c in contents.items())
+
