@@ -27,6 +27,22 @@ def test_layer_values():
                             N.NetworkSpec(weight_decay=(0, 0, 0.004, 0, 0))) == pytest.approx(0.028)
 
 
+def test_convolution_by_tiles_matches_unrolled_windows(monkeypatch):
+    """Odd sizes leave tiles that reach beyond the image."""
+    rng = np.random.default_rng(2)
+    for k, size in [(5, (16, 16)), (5, (7, 9)), (3, (5, 4))]:
+        x, w = rng.normal(size=(3, *size, 18)), rng.normal(size=(k, k, 18, 20))
+        dy, found = rng.normal(size=(3, *size, 20)), []
+        for tiles in (True, False):
+            monkeypatch.setattr(N, "_tiled", lambda w: tiles)
+            y, cols = N.conv_same(x, w, keep_cols=True)
+            found.append((y, *N.conv_backward(dy, cols, w)[:2], len(cols)))
+        for a, b in zip(found[0][:3], found[1][:3]):
+            assert np.abs(a - b).max() <= 1e-12 * np.abs(b).max()
+    monkeypatch.undo()
+    assert N.conv_same(x, w, keep_cols=True)[1].ndim == 3  # tiles, not windows
+
+
 def test_adam_first_step():
     p, m, v = {"w": np.array([1.0])}, {"w": np.zeros(1)}, {"w": np.zeros(1)}
     N.Adam(1e-4).update(p, {"w": np.array([0.5])}, m, v, 1)
