@@ -234,6 +234,15 @@ def test_interrupted_runs_go_on_from_their_folder(spark, sf0001, tmp_path, monke
     assert all(np.allclose(a.params[k], b.params[k], rtol=1e-4, atol=1e-6) for k in b.params)
 
 
+def test_large_models_are_saved_by_several_tasks(spark, tmp_path):
+    """Spark refuses to send a task of more than 128 MB, and a trained network has 228 MB with its moments."""
+    state = new_model(N.NetworkSpec(), 0)
+    save_model(spark, state, str(tmp_path / "m"))
+    assert len(list((tmp_path / "m").glob("v*/params/slot=value/*.parquet"))) > 1
+    back = load_model(spark, str(tmp_path / "m"))
+    assert all(np.array_equal(back.params[k], v) for k, v in state.params.items())
+
+
 def test_saves_keep_the_last_versions(spark, tmp_path):
     path = str(tmp_path / "m")
     for step in range(4):
