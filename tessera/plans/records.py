@@ -145,7 +145,8 @@ def read_tfrecord_dirs(spark: SparkSession, dirs: list[str]) -> DataFrame:
     parts = F.split(F.col("path"), "/")
     dec = dec.withColumn("split", F.element_at(parts, -2))
     ords = ordinals(dec.select("split", "path", "record"), ["split"], ["path", "record"])
-    return dec.join(ords, ["split", "path", "record"]).select("split", "ordinal", "image", "label")
+    # Spark takes decoded files for small, since only their ranges are listed, and would broadcast all images.
+    return dec.join(ords.hint("shuffle_hash"), ["split", "path", "record"]).select("split", "ordinal", "image", "label")
 
 
 EXPORT_TFRECORDS_SQL = """

@@ -300,3 +300,11 @@ def test_newer_pickles_and_pixel_types():
     assert pickles.load_batch(pickle.dumps(os.getcwd, protocol=4))[1].startswith("unsafe_global")
     wide = batch | {"data": batch["data"].astype(np.int64)}
     assert pickles.check_batch(wide, strict_labels=False)[1] == "data_type"
+
+
+def test_images_read_from_record_files_are_not_broadcast(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "train", [i] * 4, i) for i in range(9)], "id long, split string, image array<int>, fine_label int")
+    back = R.read_tfrecord_dirs(spark, R.write_tfrecords(rows, str(tmp_path), parts=2))
+    joins = [line for line in back._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [split" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+    assert [(r.ordinal, r.image) for r in back.orderBy("ordinal").collect()] == [(i, [i] * 4) for i in range(9)]
