@@ -169,17 +169,29 @@ def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(window, doc_id, start) for groups too large for one task; windows are named by a 128-bit digest."""
+    """(window, doc_id, start, end) for groups too large for one task; windows are named by a 128-bit digest.
+
+    A window that an earlier place of the same batch also begins is known to be a repeat.  Such windows are joined to
+    ranges without a name, so only the first place of each window in a batch has to be compared with other batches.
+    """
     for batch in batches:
-        for k in range(0, batch.num_rows, 1000):
-            names, docs, starts = [], [], []
-            for row in batch.slice(k, 1000).to_pylist():
-                around, start = row["around"], max(row["at"] - REACH, 0)
-                n = max(0, len(around) - WINDOW + 1)
-                names += [xxhash.xxh128_digest(around[i : i + WINDOW]) for i in range(n)]
-                docs += [row["doc_id"]] * n
-                starts += range(start, start + n)
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32())], ["window", "doc_id", "start"])
+        around = batch.column(0).to_pylist()
+        counts = np.array([max(0, len(text) - WINDOW + 1) for text in around], np.int64)
+        names = b"".join(xxhash.xxh128_digest(text[i : i + WINDOW]) for text, n in zip(around, counts) for i in range(n))
+        high, low = np.frombuffer(names, np.uint64).reshape(-1, 2).T
+        doc = np.repeat(batch.column(1).to_numpy(), counts)
+        start = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+        start += np.repeat(np.maximum(batch.column(2).to_numpy().astype(np.int64) - REACH, 0), counts)
+        order = np.lexsort((start, doc, low, high))
+        high, low, doc, start = high[order], low[order], doc[order], start[order]
+        heads = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))[: len(doc)]
+        first = np.flatnonzero(heads)[np.cumsum(heads) - 1]
+        later = (doc != doc[first]) | (start != start[first])
+        known = _runs(doc[later], start[later])
+        yield pa.RecordBatch.from_arrays([pa.nulls(known.num_rows, pa.binary()), *known.columns], ["window", *known.schema.names])
+        named = pa.Array.from_buffers(pa.binary(16), int(heads.sum()), [None, pa.py_buffer(np.stack((high[heads], low[heads]), 1).tobytes())])
+        yield pa.RecordBatch.from_arrays([named.cast(pa.binary()), pa.array(doc[heads]), pa.array(start[heads].astype(np.int32)),
+                                          pa.array((start[heads] + WINDOW).astype(np.int32))], ["window", *known.schema.names])
 
 
 def repeated_ranges(docs: DataFrame, group: int = GROUP) -> DataFrame:
@@ -200,11 +212,14 @@ def repeated_ranges(docs: DataFrame, group: int = GROUP) -> DataFrame:
         around = staged(around, "contexts")
     found = around.where("NOT many").repartition("digit").sortWithinPartitions("digit").mapInArrow(_order, "doc_id bigint, start int, end int")
     if has_large:
-        windows = around.where("many").mapInArrow(_spread, "window binary, doc_id bigint, start int")
+        # Sorted by landmark, so that places with equal windows share a batch.
+        large = around.where("many").sortWithinPartitions("digit").select("around", "doc_id", "at")
+        windows = staged(large.mapInArrow(_spread, "window binary, doc_id bigint, start int, end int"), "windows")
         place = F.struct("doc_id", "start")
-        firsts = windows.groupBy("window").agg(F.min(place).alias("first"))
-        later = windows.join(firsts, "window").where(place != F.col("first"))
-        found = found.union(later.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
+        named = windows.where("window IS NOT NULL")
+        firsts = named.groupBy("window").agg(F.min(place).alias("first"))
+        later = named.join(firsts, "window").where(place != F.col("first"))
+        found = found.union(windows.where("window IS NULL").drop("window")).union(later.select("doc_id", "start", "end"))
     return found
 
 

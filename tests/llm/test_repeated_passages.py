@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from tessera.llm import repeated_passages as R
@@ -40,3 +41,14 @@ def test_odd_ids(spark, odd_docs):
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (4, text)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, len(r.kept) > 0) for r in R.remove_repeated_passages(docs).collect()) == [(0, True), (3, True), (3, True), (4, False)]
     assert R.remove_repeated_passages(odd_docs.limit(0)).count() == 0
+
+
+def test_only_first_places_of_a_batch_are_compared_with_others():
+    """A passage in 500 documents leaves one row for each of its windows, and a range for each later document."""
+    text = bytes(range(130))  # made up: 31 windows, all different
+    rows = pa.RecordBatch.from_pydict({"around": [text] * 500, "doc_id": list(range(500, 0, -1)), "at": pa.array([60] * 500, pa.int32())})
+    out = pa.Table.from_batches(R._spread(iter([rows]))).to_pylist()
+    named = [r for r in out if r["window"] is not None]
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in named) == [(1, k, k + R.WINDOW) for k in range(31)]
+    assert len({r["window"] for r in named}) == 31
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in out if r["window"] is None) == [(k, 0, 130) for k in range(2, 501)]
