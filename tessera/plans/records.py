@@ -17,6 +17,7 @@ from tessera.operators import validate
 from tessera.operators.ordering import ordinals
 from tessera.schema import FINE_CLASSES
 from tessera.session import arrow_file_system, hadoop_path, new_work_dir, ship_package, table, written_once
+from tessera.sinks.text import part_count
 from tessera.sinks.tfrecord import write_payloads
 from tessera.sources import tfrecord as R
 from tessera.sources.tfrecord_splits import SPLIT_BYTES, read_record_files
@@ -167,7 +168,7 @@ def export_tfrecords(spark: SparkSession, data_dir: str, output: str | None = No
     ship_package(spark)
     out = output or new_work_dir(spark, "export-tfrecords")
     rows = written_once(validate.usable_rows(table(spark, data_dir, "image_rows"), columns=["id", "split", "image", "fine_label"]), "usable-rows")
-    dirs = write_tfrecords(rows, out, parts)
+    dirs = write_tfrecords(rows, out, part_count(rows, parts))
     return read_tfrecord_dirs(spark, dirs)
 
 

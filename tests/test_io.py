@@ -308,3 +308,14 @@ def test_images_read_from_record_files_are_not_broadcast(spark, tmp_path):
     joins = [line for line in back._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [split" in line]
     assert joins and not any("Broadcast" in line for line in joins)
     assert [(r.ordinal, r.image) for r in back.orderBy("ordinal").collect()] == [(i, [i] * 4) for i in range(9)]
+
+
+def test_large_tables_are_written_in_more_files(spark, sf001, tmp_path, monkeypatch):
+    """Files do not grow with the table: 50 rows at most on average, and as many files as asked for at least."""
+    monkeypatch.setattr("tessera.sinks.text.ROWS_PER_PART", 50)
+    assert_same(W.export_labeled_text(spark, sf001, str(tmp_path / "text"), parts=2), sf001, W.EXPORT_LABELED_TEXT_SQL)
+    assert_same(W.export_pickle_vectors(spark, sf001, str(tmp_path / "pickles"), parts=2), sf001, W.EXPORT_PICKLE_VECTORS_SQL)
+    rows = duckdb.sql(f"WITH image_rows AS (FROM '{sf001}/image_rows.parquet'), {W.USABLE_ROWS_SQL} SELECT count(*) FROM usable").fetchall()[0][0]
+    assert rows > 100
+    for folder in ("text/train", "pickles/train/images", "pickles/train/fineLabels"):
+        assert len(glob.glob(f"{tmp_path}/{folder}/part-*")) == -(-rows // 50)
