@@ -3,6 +3,7 @@ import io
 import os
 import pickle
 import struct
+import threading
 
 import duckdb
 import numpy as np
@@ -319,3 +320,11 @@ def test_large_tables_are_written_in_more_files(spark, sf001, tmp_path, monkeypa
     assert rows > 100
     for folder in ("text/train", "pickles/train/images", "pickles/train/fineLabels"):
         assert len(glob.glob(f"{tmp_path}/{folder}/part-*")) == -(-rows // 50)
+
+
+def test_pickle_data_sets_are_written_at_the_same_time(spark, monkeypatch):
+    """Each of the four writes waits until all have begun."""
+    all_begun = threading.Barrier(4, timeout=60)
+    monkeypatch.setattr(W, "write_pickle_vectors", lambda *args, **kwargs: all_begun.wait())
+    rows = spark.createDataFrame([(1, "train", [0], 3), (2, "test", [0], 4)], "id long, split string, image array<int>, fine_label int")
+    assert W.write_pickle_splits(rows, "unused", 7, 3) == ["test", "train"]
