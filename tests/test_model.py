@@ -243,6 +243,15 @@ def test_large_models_are_saved_by_several_tasks(spark, tmp_path):
     assert all(np.array_equal(back.params[k], v) for k, v in state.params.items())
 
 
+def test_networks_are_not_sent_with_the_tasks(spark, tmp_path, monkeypatch):
+    """Spark's driver would hold them several times and run out of memory; all it gets as rows is the step count."""
+    sent, create = [], type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: sent.append(data) or create(self, data, *a, **k))
+    state = new_model(SMALL, 0)
+    save_model(spark, state, str(tmp_path / "m"))
+    assert [len(data) for data in sent] == [1]
+
+
 def test_saves_keep_the_last_versions(spark, tmp_path):
     path = str(tmp_path / "m")
     for step in range(4):
