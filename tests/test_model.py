@@ -43,6 +43,17 @@ def test_convolution_by_tiles_matches_unrolled_windows(monkeypatch):
     assert N.conv_same(x, w, keep_cols=True)[1].ndim == 3  # tiles, not windows
 
 
+def test_few_images_are_convolved_at_a_time(monkeypatch):
+    """Scoring keeps the values of the convolutions small, and gives the logits that training sees."""
+    params = new_model(SMALL, 1).params
+    x = np.random.default_rng(4).random((11, 32, 32, 3))
+    want, _ = N.forward(params, x, SMALL, keep=True)
+    seen, conv = [], N.conv_same
+    monkeypatch.setattr(N, "conv_same", lambda x, *a, **k: seen.append(len(x)) or conv(x, *a, **k))
+    assert np.allclose(N.forward(params, x, SMALL), want, rtol=1e-12, atol=1e-15)
+    assert max(seen) <= 4 and sum(seen) == 2 * len(x)
+
+
 def test_adam_first_step():
     p, m, v = {"w": np.array([1.0])}, {"w": np.zeros(1)}, {"w": np.zeros(1)}
     N.Adam(1e-4).update(p, {"w": np.array([0.5])}, m, v, 1)
