@@ -54,6 +54,14 @@ def test_few_images_are_convolved_at_a_time(monkeypatch):
     assert max(seen) <= 4 and sum(seen) == 2 * len(x)
 
 
+def test_dense_features_match_those_of_training():
+    params = new_model(SMALL, 2).params
+    x = np.random.default_rng(5).random((7, 32, 32, 3))
+    kept, found = N.forward(params, x, SMALL, keep=True)[1], N.dense_outputs(params, x, SMALL)
+    for layer in ("local3", "local4", "softmax_linear"):
+        assert np.allclose(found[layer], kept[layer], rtol=1e-12, atol=1e-15)
+
+
 def test_adam_first_step():
     p, m, v = {"w": np.array([1.0])}, {"w": np.zeros(1)}, {"w": np.zeros(1)}
     N.Adam(1e-4).update(p, {"w": np.array([0.5])}, m, v, 1)
